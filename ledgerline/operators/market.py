@@ -35,15 +35,13 @@ def _order(prefix: str = "") -> list[Column]:
     return [F.col(prefix + c) for c in OBSERVATION_ORDER]
 
 
-def spread_observations(raw: DataFrame) -> DataFrame:
-    """One observation per valid snapshot with two non-empty sides and ask != 0.
+def observation_rows(raw: DataFrame, *extra: str) -> DataFrame:
+    """Per landed row, the observation it gives (redelivered copies repeat).
 
-    ``bid`` is the highest bid, ``ask`` the lowest ask (compared as numbers),
-    ``spread = (ask - bid) * 100 / ask``.  Crossed books keep their negative
-    spread.  The row is reduced to these narrow columns before the one shuffle
-    that removes redelivered copies.
+    Usable on streams; ``extra`` names landed columns to carry along.
     """
     snaps = valid_snapshots(raw).select(
+        *extra,
         "snapshot_id",
         "book",
         F.col("updated_at").alias("orderbook_timestamp"),
@@ -54,7 +52,30 @@ def spread_observations(raw: DataFrame) -> DataFrame:
     obs = snaps.where(
         F.col("bid").isNotNull() & F.col("ask").isNotNull() & (F.col("ask") != 0)
     ).withColumn("spread", M.spread_percent(F.col("bid"), F.col("ask")))
-    return obs.dropDuplicates(["snapshot_id"]).select(*OBSERVATION_COLUMNS)
+    return obs.select(*extra, *OBSERVATION_COLUMNS)
+
+
+def spread_observations(raw: DataFrame) -> DataFrame:
+    """One observation per valid snapshot with two non-empty sides and ask != 0.
+
+    ``bid`` is the highest bid, ``ask`` the lowest ask (compared as numbers),
+    ``spread = (ask - bid) * 100 / ask``.  Crossed books keep their negative
+    spread.  The row is reduced to these narrow columns before the one shuffle
+    that removes redelivered copies.
+    """
+    return observation_rows(raw).dropDuplicates(["snapshot_id"])
+
+
+def unobservable_reason() -> Column:
+    """Why a decoded snapshot gives no observation; null when it gives one."""
+    bid = M.best_bid(F.col("bids"))
+    ask = M.best_ask(F.col("asks"))
+    return (
+        F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
+        .when(bid.isNull(), F.lit("empty_bids"))
+        .when(ask.isNull(), F.lit("empty_asks"))
+        .when(ask == 0, F.lit("zero_ask"))
+    )
 
 
 def _distinct_valid(raw: DataFrame, *columns: Column | str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import schemas
+from ledgerline.functions.layout import clustered_for_write
 from ledgerline.operators import warehouse as W
 from ledgerline.session import use_utc, work_dir
 from ledgerline.sources.tables import read_table
@@ -165,6 +166,7 @@ def load_extracts(
         "user_id", "user_sk", F.col("loaded_batch").alias("first_batch")
     )
     dims = star.dims()
+    staging = work_dir(spark, "load-staging")
     staged: dict[str, tuple[DataFrame, DataFrame]] = {}
     for fact_name in FACT_ORDER:
         fact = W.FACTS[fact_name]
@@ -172,7 +174,11 @@ def load_extracts(
         loaded_ids = existing.select("id") if existing is not None else None
         checked = W.checked_rows(
             W.fact_extract(extracts, fact_name), fact, users, batch, loaded_ids
-        ).checkpoint()
+        )
+        # A written table cuts the lineage: checks run once, and a lost
+        # executor re-reads files instead of recomputing the joins.
+        checked.write.parquet(os.path.join(staging, fact_name))
+        checked = spark.read.schema(checked.schema).parquet(os.path.join(staging, fact_name))
         loaded, rejected = W.split_loaded(checked)
         staged[fact_name] = (loaded, rejected)
 
@@ -187,8 +193,11 @@ def load_extracts(
         existing = star.fact_table(fact_name)
         numbered = W.number_fact(W.conform(loaded, fact), fact, _max_key(existing, fact.key))
         rows = W.attach_lookups(numbered, fact, dims)
-        W.fact_table(rows, fact).write.mode("append").partitionBy("event_date").parquet(
-            star._path(fact.table)
+        (
+            clustered_for_write(W.fact_table(rows, fact), ["event_date"], ["event_timestamp"])
+            .write.mode("append")
+            .partitionBy("event_date")
+            .parquet(star._path(fact.table))
         )
         W.reject_rows(rejected).write.mode("append").partitionBy("fact").parquet(
             star._path("rejects")
@@ -211,7 +220,17 @@ def load_extracts(
     report = reports[0]
     for r in reports[1:]:
         report = report.unionByName(r)
-    return report.checkpoint()
+    report_path = os.path.join(star_dir, "_load_reports", os.path.basename(staging))
+    report.write.parquet(report_path)
+    _remove(spark, staging)
+    return spark.read.schema(REPORT_SCHEMA).parquet(report_path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this load created."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 _LOADED: dict[tuple[str, str], str] = {}
