@@ -3,7 +3,9 @@
 Each ``sql/<query>.sql`` file states a query's result over the landed tables
 (registered as views under their table names).  Warehouse questions share
 ``sql/star.sql``, a chain of common table expressions that restates the full
-star load; their files hold only the final ``SELECT`` and are appended to it.
+star load, and market questions share ``sql/snapshots.sql``, which restates
+snapshot decoding; such files hold only the final ``SELECT`` and are appended
+to their base.
 """
 
 from __future__ import annotations
@@ -20,14 +22,14 @@ def _read(name: str) -> str:
 def reference_sql() -> dict[str, str]:
     """Query name to complete DuckDB SQL."""
     out: dict[str, str] = {}
-    star = None
+    bases = {"-- over star": "star.sql", "-- over snapshots": "snapshots.sql"}
     for entry in sorted(_SQL.iterdir(), key=lambda p: p.name):
-        if not entry.name.endswith(".sql") or entry.name == "star.sql":
+        if not entry.name.endswith(".sql") or entry.name in bases.values():
             continue
         text = entry.read_text()
         name = entry.name[: -len(".sql")]
-        if text.lstrip().startswith("-- over star"):
-            star = star or _read("star.sql")
-            text = star.rstrip() + "\n" + text
+        for marker, base in bases.items():
+            if text.lstrip().startswith(marker):
+                text = _read(base).rstrip() + "\n" + text
         out[name] = text
     return out
