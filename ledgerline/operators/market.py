@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import market as M
 from ledgerline.functions.numbering import minute_of, number_rows
-from ledgerline.sources.order_books import valid_snapshots
+from ledgerline.sources.order_books import decode_snapshots, distinct_valid
 
 OBSERVATION_COLUMNS = [
     "snapshot_id",
@@ -35,12 +35,10 @@ def _order(prefix: str = "") -> list[Column]:
     return [F.col(prefix + c) for c in OBSERVATION_ORDER]
 
 
-def observation_rows(raw: DataFrame, *extra: str) -> DataFrame:
-    """Per landed row, the observation it gives (redelivered copies repeat).
-
-    Usable on streams; ``extra`` names landed columns to carry along.
-    """
-    snaps = valid_snapshots(raw).select(
+def observation_candidates(raw: DataFrame, *extra: str) -> DataFrame:
+    """Per landed row: time, sequence, best bid, best ask and reject reason."""
+    decoded = decode_snapshots(raw)
+    return decoded.select(
         *extra,
         "snapshot_id",
         "book",
@@ -48,11 +46,31 @@ def observation_rows(raw: DataFrame, *extra: str) -> DataFrame:
         "sequence",
         M.best_bid(F.col("bids")).alias("bid"),
         M.best_ask(F.col("asks")).alias("ask"),
+        "reject_reason",
+    )
+
+
+def keep_observable(df: DataFrame, *extra: str) -> DataFrame:
+    """Candidates that give an observation, with their spread."""
+    keep = (
+        F.col("reject_reason").isNull()
+        & F.col("bid").isNotNull()
+        & F.col("ask").isNotNull()
+        & (F.col("ask") != 0)
+    )
+    return df.where(keep).select(
+        *extra,
+        *OBSERVATION_COLUMNS[:-1],
+        M.spread_percent(F.col("bid"), F.col("ask")).alias("spread"),
     )
-    obs = snaps.where(
-        F.col("bid").isNotNull() & F.col("ask").isNotNull() & (F.col("ask") != 0)
-    ).withColumn("spread", M.spread_percent(F.col("bid"), F.col("ask")))
-    return obs.select(*extra, *OBSERVATION_COLUMNS)
+
+
+def observation_rows(raw: DataFrame, *extra: str) -> DataFrame:
+    """Per landed row, the observation it gives (redelivered copies repeat).
+
+    Usable on streams; ``extra`` names landed columns to carry along.
+    """
+    return keep_observable(observation_candidates(raw, *extra), *extra)
 
 
 def spread_observations(raw: DataFrame) -> DataFrame:
@@ -60,10 +78,12 @@ def spread_observations(raw: DataFrame) -> DataFrame:
 
     ``bid`` is the highest bid, ``ask`` the lowest ask (compared as numbers),
     ``spread = (ask - bid) * 100 / ask``.  Crossed books keep their negative
-    spread.  The row is reduced to these narrow columns before the one shuffle
-    that removes redelivered copies.
+    spread.  Each landed row is reduced to these narrow columns before the one
+    shuffle that removes redelivered copies; the validity filter runs after
+    it.
     """
-    return observation_rows(raw).dropDuplicates(["snapshot_id"])
+    narrow = observation_candidates(raw).dropDuplicates(["snapshot_id"])
+    return keep_observable(narrow)
 
 
 def unobservable_reason() -> Column:
@@ -79,11 +99,7 @@ def unobservable_reason() -> Column:
 
 
 def _distinct_valid(raw: DataFrame, *columns: Column | str) -> DataFrame:
-    return (
-        valid_snapshots(raw)
-        .select("snapshot_id", *columns)
-        .dropDuplicates(["snapshot_id"])
-    )
+    return distinct_valid(raw, *columns)
 
 
 def best_bid(raw: DataFrame) -> DataFrame:

@@ -28,8 +28,13 @@ DECODED_COLUMNS = [
 ]
 
 
-def decode_snapshots(raw: DataFrame) -> DataFrame:
-    """Per-row decode; repeats are kept.  See ``read_order_books``."""
+def _staged(raw: DataFrame) -> DataFrame:
+    """Parse each body once: flags, time, sequence and numeric levels.
+
+    Each expensive step (``from_json``, the per-level number parsing) is its
+    own projection referenced several times downstream, so the optimizer keeps
+    it computed once per row instead of inlining it into every consumer.
+    """
     body = F.from_json(F.col("body"), schemas.SNAPSHOT_BODY)
     parsed = raw.select(
         "snapshot_id",
@@ -38,21 +43,23 @@ def decode_snapshots(raw: DataFrame) -> DataFrame:
         body.alias("_j"),
     )
     payload = F.col("_j.payload")
-    bids = M.numeric_levels(payload["bids"])
-    asks = M.numeric_levels(payload["asks"])
-    staged = parsed.select(
+    levels = parsed.select(
         "snapshot_id",
         "book",
         "received_at",
-        (F.col("_j.success").eqNullSafe(F.lit(True)) & payload.isNotNull()).alias("_ok"),
+        (
+            F.col("_j.success").eqNullSafe(F.lit(True))
+            & payload.isNotNull()
+            & payload["bids"].isNotNull()
+            & payload["asks"].isNotNull()
+        ).alias("_ok"),
         M.iso_instant(payload["updated_at"]).alias("_updated_at"),
         M.integer(payload["sequence"]).alias("_sequence"),
-        bids.alias("_bids"),
-        asks.alias("_asks"),
+        M.numeric_levels(payload["bids"]).alias("_bids"),
+        M.numeric_levels(payload["asks"]).alias("_asks"),
     )
-    sides_present = F.col("_bids").isNotNull() & F.col("_asks").isNotNull()
     reason = (
-        F.when(~F.col("_ok") | ~sides_present, F.lit("malformed"))
+        F.when(~F.col("_ok"), F.lit("malformed"))
         .when(F.col("_updated_at").isNull(), F.lit("bad_time"))
         .when(F.col("_sequence").isNull(), F.lit("bad_sequence"))
         .when(
@@ -60,7 +67,13 @@ def decode_snapshots(raw: DataFrame) -> DataFrame:
             F.lit("bad_level"),
         )
     )
-    valid = reason.isNull()
+    return levels.select("*", reason.alias("reject_reason"))
+
+
+def decode_snapshots(raw: DataFrame) -> DataFrame:
+    """Per-row decode; repeats are kept.  See ``read_order_books``."""
+    staged = _staged(raw)
+    valid = F.col("reject_reason").isNull()
     return staged.select(
         "snapshot_id",
         "book",
@@ -69,7 +82,7 @@ def decode_snapshots(raw: DataFrame) -> DataFrame:
         F.when(valid, F.col("_sequence")).alias("sequence"),
         F.when(valid, F.col("_bids")).cast(schemas.LEVELS).alias("bids"),
         F.when(valid, F.col("_asks")).cast(schemas.LEVELS).alias("asks"),
-        reason.alias("reject_reason"),
+        "reject_reason",
     )
 
 
@@ -90,3 +103,19 @@ def read_order_books(raw: DataFrame) -> DataFrame:
 def valid_snapshots(raw: DataFrame) -> DataFrame:
     """Decoded valid snapshots, repeats kept (deduplicate downstream)."""
     return decode_snapshots(raw).where(F.col("reject_reason").isNull())
+
+
+def distinct_valid(raw: DataFrame, *columns) -> DataFrame:
+    """Valid snapshots, one per snapshot_id, reduced to ``columns``.
+
+    Deduplication runs before the validity filter: copies are identical, so
+    the result is the same, and the aggregate keeps the optimizer from pushing
+    the filter into the per-level parsing and evaluating it twice.
+    """
+    decoded = decode_snapshots(raw)
+    narrow = decoded.select("snapshot_id", "reject_reason", *columns)
+    return (
+        narrow.dropDuplicates(["snapshot_id"])
+        .where(F.col("reject_reason").isNull())
+        .drop("reject_reason")
+    )

@@ -52,10 +52,12 @@ def snapshot_stream(
 
 
 def _unique_observations(raw: DataFrame) -> DataFrame:
-    rows = ops.observation_rows(raw, "received_at")
-    return rows.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(
-        ["snapshot_id"]
-    )
+    """Observations with redelivered copies dropped before the validity filter."""
+    candidates = ops.observation_candidates(raw, "received_at")
+    unique = candidates.withWatermark(
+        "received_at", REDELIVERY_WINDOW
+    ).dropDuplicatesWithinWatermark(["snapshot_id"])
+    return ops.keep_observable(unique, "received_at")
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, interval: str,
@@ -129,11 +131,7 @@ def stream_ten_minute_batches(
 ) -> StreamingQuery:
     """Closed 10-minute windows per book, emitted once the watermark passes."""
     raw = snapshot_stream(spark, landing_dir, max_files_per_trigger)
-    obs = (
-        ops.observation_rows(raw)
-        .withWatermark("orderbook_timestamp", lateness)
-        .dropDuplicatesWithinWatermark(["snapshot_id"])
-    )
+    obs = _unique_observations(raw).withWatermark("orderbook_timestamp", lateness)
     grouped = obs.groupBy(
         "book", F.window("orderbook_timestamp", "10 minutes").alias("w")
     ).agg(
@@ -164,7 +162,7 @@ def stream_one_observation_per_second(
 ) -> StreamingQuery:
     """Per book and second, the highest-sequence observation, once closed."""
     raw = snapshot_stream(spark, landing_dir, max_files_per_trigger)
-    obs = ops.observation_rows(raw).withWatermark("orderbook_timestamp", lateness)
+    obs = _unique_observations(raw).withWatermark("orderbook_timestamp", lateness)
     best = obs.groupBy("book", F.window("orderbook_timestamp", "1 second").alias("w")).agg(
         F.max(
             F.struct("sequence", "snapshot_id", "orderbook_timestamp", "bid", "ask", "spread")
