@@ -60,6 +60,20 @@ def _unique_observations(raw: DataFrame) -> DataFrame:
     return ops.keep_observable(unique, "received_at")
 
 
+def _unique_by_event_time(raw: DataFrame, lateness: str) -> DataFrame:
+    """Observations under an event-time watermark, copies dropped within it.
+
+    A query may define one watermark, so event-time jobs also drop copies
+    under the ``orderbook_timestamp`` watermark; copies share their time, so
+    they are either both on time or both late.
+    """
+    candidates = ops.observation_candidates(raw)
+    unique = candidates.withWatermark(
+        "orderbook_timestamp", lateness
+    ).dropDuplicatesWithinWatermark(["snapshot_id"])
+    return ops.keep_observable(unique)
+
+
 def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, interval: str,
            partition_by: Sequence[str] = (), mode: str = "append") -> StreamingQuery:
     writer = (
@@ -131,7 +145,7 @@ def stream_ten_minute_batches(
 ) -> StreamingQuery:
     """Closed 10-minute windows per book, emitted once the watermark passes."""
     raw = snapshot_stream(spark, landing_dir, max_files_per_trigger)
-    obs = _unique_observations(raw).withWatermark("orderbook_timestamp", lateness)
+    obs = _unique_by_event_time(raw, lateness)
     grouped = obs.groupBy(
         "book", F.window("orderbook_timestamp", "10 minutes").alias("w")
     ).agg(
@@ -162,7 +176,7 @@ def stream_one_observation_per_second(
 ) -> StreamingQuery:
     """Per book and second, the highest-sequence observation, once closed."""
     raw = snapshot_stream(spark, landing_dir, max_files_per_trigger)
-    obs = _unique_observations(raw).withWatermark("orderbook_timestamp", lateness)
+    obs = _unique_by_event_time(raw, lateness)
     best = obs.groupBy("book", F.window("orderbook_timestamp", "1 second").alias("w")).agg(
         F.max(
             F.struct("sequence", "snapshot_id", "orderbook_timestamp", "bid", "ask", "spread")
