@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe
+from ledgerline.llm import byte_bpe, decontamination, fingerprints, languages, secret_scan
 from ledgerline.sources.tables import read_table
 
 
@@ -23,3 +23,59 @@ def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark."""
+    found = decontamination.find_benchmark(
+        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")
+    )
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["end"] - h["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = secret_scan.scan_secrets(read_table(spark, source_dir, "documents"))
+
+    def count(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    def listed(spans):
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.concat_ws(",", places)
+
+    base = F.filter("secrets", lambda s: s["kind"] != "literal")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document; a fifth of them isn't learnt from."""
+    docs = read_table(spark, source_dir, "documents")
+    known = languages.learn_languages(docs.where(~languages.held_out(F.col("doc_id"))))
+    found = languages.identify_language(docs.select("doc_id", "text"), known)
+    return found.select(
+        "doc_id",
+        languages.held_out(F.col("doc_id")).alias("held_out"),
+        "lang_pred",
+        "score",
+        "margin",
+        "reliable",
+    )
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's fingerprint beside those of an edited copy and the next document."""
+    return fingerprints.compare_neighbours(read_table(spark, source_dir, "documents"))
