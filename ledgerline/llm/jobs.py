@@ -7,7 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, decontamination, fingerprints, languages, secret_scan
+from ledgerline.llm import (
+    byte_bpe,
+    decontamination,
+    fingerprints,
+    languages,
+    licenses,
+    page_text,
+    secret_scan,
+)
 from ledgerline.sources.tables import read_table
 
 
@@ -79,3 +87,15 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's fingerprint beside those of an edited copy and the next document."""
     return fingerprints.compare_neighbours(read_table(spark, source_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = page_text.extract_text(read_table(spark, source_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every license notice in the documents, one row each."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return licenses.find_licenses(docs).select("doc_id", F.inline("licenses"))
