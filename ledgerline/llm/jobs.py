@@ -13,8 +13,10 @@ from ledgerline.llm import (
     fingerprints,
     languages,
     licenses,
+    line_dedup,
     page_text,
     secret_scan,
+    toxicity,
 )
 from ledgerline.sources.tables import read_table
 
@@ -99,3 +101,24 @@ def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every license notice in the documents, one row each."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     return licenses.find_licenses(docs).select("doc_id", F.inline("licenses"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is toxic; a fifth of them isn't learnt from."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, source_dir, "labels").select("doc_id", "toxic")
+    held_out = languages.held_out(F.col("doc_id"))
+    learnt = toxicity.learn_toxicity(docs.where(~held_out), labels.where(~held_out))
+    scored = toxicity.score_toxicity(docs, learnt)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def boilerplate_free(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that many sources have."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "source", "text")
+    return line_dedup.remove_boilerplate(docs).select("doc_id", "n_lines", "n_removed", "text")
