@@ -11,6 +11,7 @@ from ledgerline.llm import (
     byte_bpe,
     decontamination,
     fingerprints,
+    jaccard_join,
     languages,
     licenses,
     line_dedup,
@@ -122,3 +123,8 @@ def boilerplate_free(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the lines that many sources have."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "source", "text")
     return line_dedup.remove_boilerplate(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's group of near copies."""
+    return jaccard_join.group_similar(read_table(spark, source_dir, "documents"))
