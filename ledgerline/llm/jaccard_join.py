@@ -34,8 +34,10 @@ from ledgerline.session import work_dir
 SHINGLE = 3
 #: What an entry in an inverted list costs, in subsets of a small set.
 ENTRY_COST = 8
-#: Classes that shingles are counted in.
+#: Classes that shingles are counted in: few go with every entry of a list, many
+#: are looked at before two sets are compared in full.
 CLASSES = 32
+FINE_CLASSES = 256
 #: Frequent shingles that are put last; more of them only make lists shorter.
 FREQUENT = 200_000
 #: Shingles that a task gathers before it counts them.
@@ -180,7 +182,7 @@ def _entries(frequent: tuple[np.ndarray, np.ndarray]):
         def enter(text: str | None) -> dict:
             own = shingle_set(text)
             n = len(own)
-            row = {"n": n, "digest": _digest(own) if n else None, "subsets": [], "lists": [], "classes": b""}
+            row = {"n": n, "digest": _digest(own) if n else None, "subsets": [], "lists": [], "classes": b"", "fine": b""}
             if not n:
                 return row
             spare = n - least_shared(n)
@@ -197,22 +199,25 @@ def _entries(frequent: tuple[np.ndarray, np.ndarray]):
                     often = np.where(shingles[at] == own, counts[at], 0)
                 first = np.lexsort((own, often))[: spare + 1]
                 row["lists"] = own[first].view(np.int64).tolist()
-                by_class = np.bincount((own >> np.uint64(40)).astype(np.int64) % CLASSES, minlength=CLASSES)
-                row["classes"] = (by_class % 16).astype(np.uint8).tobytes()
+                fine = np.bincount((own >> np.uint64(56)).astype(np.int64), minlength=FINE_CLASSES)
+                row["fine"] = fine.astype(np.uint8).tobytes()
+                row["classes"] = fine.reshape(CLASSES, -1).sum(axis=1).astype(np.uint8).tobytes()
             return row
 
         return enter
 
     return column_function(
-        "struct<n:int,digest:long,subsets:array<struct<subset:long,size:int>>,lists:array<long>,classes:binary>",
+        "struct<n:int,digest:long,subsets:array<struct<subset:long,size:int>>,lists:array<long>,classes:binary,fine:binary>",
         start,
     )
 
 
 def _difference(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Shingles that the sets differ in, at least: the difference of their classes."""
-    d = (a - b) & 15
-    return np.minimum(d, 16 - d).sum(axis=-1, dtype=np.int64)
+    """Shingles that the sets differ in, at least: the difference of their classes.
+
+    Counts are kept as bytes, which go round, so a difference is the shorter way.
+    """
+    return np.minimum(a - b, b - a).sum(axis=-1, dtype=np.int64)
 
 
 def _scan(ids: np.ndarray, sizes: np.ndarray, classes: np.ndarray, labels: np.ndarray, forest: bool) -> list[np.ndarray]:
@@ -322,15 +327,35 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) with ``alike``, from the full sets of both texts (id, text)."""
+def _nearer(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that may be alike by their many classes too."""
+
+    def start():
+        def near(x: bytes, y: bytes, total: int) -> bool:
+            a, b = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+            return bool(_difference(a, b) <= most_different(total))
+
+        return near
+
+    held = sets.select("id", "n", "fine")
+    return (
+        pairs.join(held.toDF("a", "n", "x"), "a")
+        .join(held.toDF("b", "m", "y"), "b")
+        .where(column_function("boolean", start)(F.col("x"), F.col("y"), F.col("n") + F.col("m")))
+        .select("a", "b")
+    )
+
+
+def _alike(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are alike, by the full sets of both texts (id, text)."""
+    pairs = _stored(_nearer(pairs, sets), "nearer-pairs")
     ids = _stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
     few = ids.count() <= SENT_IDS
     whole = column_function("binary", lambda: lambda text: shingle_set(text).tobytes())
-    sets = texts.join(F.broadcast(ids) if few else ids, "id", "left_semi").select(
+    full = texts.join(F.broadcast(ids) if few else ids, "id", "left_semi").select(
         "id", whole(F.col("text")).alias("own")
     )
-    sets = _stored(sets, "compared-sets")
+    full = _stored(full, "compared-sets")
 
     def start():
         def compare(x: bytes, y: bytes) -> bool:
@@ -340,9 +365,10 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         return compare
 
     return (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("own").alias("x")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("own").alias("y")), "b")
-        .select("a", "b", column_function("boolean", start)(F.col("x"), F.col("y")).alias("alike"))
+        pairs.join(full.toDF("a", "x"), "a")
+        .join(full.toDF("b", "y"), "b")
+        .where(column_function("boolean", start)(F.col("x"), F.col("y")))
+        .select("a", "b")
     )
 
 
@@ -381,15 +407,13 @@ def group_similar(df: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     entries = sets.select("id", "n", "classes", F.explode("lists").alias("list"))
     pairs = _stored(_near_pairs(entries.withColumn("label", F.col("id")), forest=True), "near-pairs")
-    compared = _stored(_compared(pairs, texts), "compared-pairs")
-    links = _stored(
-        compared.where("alike").select("a", "b").unionByName(_small_links(sets)).distinct(), "links"
-    )
+    alike_pairs = _stored(_alike(pairs, texts, sets), "alike-pairs")
+    links = _stored(alike_pairs.unionByName(_small_links(sets)).distinct(), "links")
     found = components(links)
 
     # where a forest broke, its parts may still be linked elsewhere
     label = found.withColumnRenamed("v", "label")
-    broken = compared.where("not alike").select("a", "b")
+    broken = pairs.join(alike_pairs, ["a", "b"], "left_anti")
     for end in ("a", "b"):
         other = label.select(F.col("u").alias(end), F.col("label").alias(f"{end}_label"))
         broken = broken.join(other, end, "left")
@@ -407,7 +431,7 @@ def group_similar(df: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         )
         more = _near_pairs(again, forest=False).join(pairs, ["a", "b"], "left_anti")
         more = _stored(more, "more-pairs")
-        joined = _stored(_compared(more, texts).where("alike").select("a", "b"), "more-links")
+        joined = _stored(_alike(more, texts, sets), "more-links")
         if not joined.isEmpty():
             found = components(links.unionByName(joined))
 
