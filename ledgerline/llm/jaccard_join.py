@@ -34,10 +34,11 @@ from ledgerline.session import work_dir
 SHINGLE = 3
 #: What an entry in an inverted list costs, in subsets of a small set.
 ENTRY_COST = 8
-#: Classes that shingles are counted in: few go with every entry of a list, many
-#: are looked at before two sets are compared in full.
+#: Classes that shingles are counted in.  Few are enough to tell most sets apart,
+#: sets of ``LONG`` shingles and more need many.
 CLASSES = 32
-FINE_CLASSES = 256
+FINE_CLASSES = 128
+LONG = 1_500
 #: Frequent shingles that are put last; more of them only make lists shorter.
 FREQUENT = 200_000
 #: Shingles that a task gathers before it counts them.
@@ -199,7 +200,7 @@ def _entries(frequent: tuple[np.ndarray, np.ndarray]):
                     often = np.where(shingles[at] == own, counts[at], 0)
                 first = np.lexsort((own, often))[: spare + 1]
                 row["lists"] = own[first].view(np.int64).tolist()
-                fine = np.bincount((own >> np.uint64(56)).astype(np.int64), minlength=FINE_CLASSES)
+                fine = np.bincount((own >> np.uint64(57)).astype(np.int64), minlength=FINE_CLASSES)
                 row["fine"] = fine.astype(np.uint8).tobytes()
                 row["classes"] = fine.reshape(CLASSES, -1).sum(axis=1).astype(np.uint8).tobytes()
             return row
@@ -220,13 +221,33 @@ def _difference(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.minimum(a - b, b - a).sum(axis=-1, dtype=np.int64)
 
 
-def _scan(ids: np.ndarray, sizes: np.ndarray, classes: np.ndarray, labels: np.ndarray, forest: bool) -> list[np.ndarray]:
+class _Sets:
+    """Sizes and classes of the sets of some entries."""
+
+    def __init__(self, sizes: np.ndarray, classes: np.ndarray, fine: np.ndarray, is_fine: np.ndarray):
+        self.sizes, self.classes, self.fine, self.is_fine = sizes, classes, fine, is_fine
+
+    def __getitem__(self, at) -> _Sets:
+        return _Sets(self.sizes[at], self.classes[at], self.fine[at], self.is_fine[at])
+
+    def compare(self, other: _Sets) -> tuple[np.ndarray, np.ndarray]:
+        """The least difference from the other sets, and whether they may be alike."""
+        d = _difference(self.classes, other.classes)
+        most = most_different(self.sizes + other.sizes)
+        more = np.flatnonzero((d <= most) & self.is_fine & other.is_fine)
+        if len(more):
+            against = other.fine if other.fine.ndim == 1 else other.fine[more]
+            d[more] = _difference(self.fine[more], against)
+        return d, d <= most
+
+
+def _scan(ids: np.ndarray, sets: _Sets, labels: np.ndarray, forest: bool) -> list[np.ndarray]:
     """Near pairs of one list: a spanning forest with the least differences, or all with unlike labels."""
     m = len(ids)
     out = []
     if not forest:
         for i in range(1, m):
-            near = _difference(classes[:i], classes[i]) <= most_different(sizes[:i] + sizes[i])
+            near = sets[:i].compare(sets[i])[1]
             at = np.flatnonzero(near & (labels[:i] != labels[i]))
             out.append(np.stack([np.full(len(at), ids[i]), ids[at]]))
         return out
@@ -238,8 +259,8 @@ def _scan(ids: np.ndarray, sizes: np.ndarray, classes: np.ndarray, labels: np.nd
         if distance[i] < far:
             pairs.append((ids[i], ids[source[i]]))
         left[i] = False
-        d = _difference(classes, classes[i])
-        closer = left & (d <= most_different(sizes + sizes[i])) & (d < distance)
+        d, near = sets.compare(sets[i])
+        closer = left & near & (d < distance)
         distance[closer], source[closer] = d[closer], i
         i = int(np.argmin(np.where(left, distance, far))) if left.any() else 0
         if left.any() and not left[i]:
@@ -247,7 +268,9 @@ def _scan(ids: np.ndarray, sizes: np.ndarray, classes: np.ndarray, labels: np.nd
     return [np.array(pairs, np.int64).reshape(-1, 2).T]
 
 
-def _scan_short(lists, ids, sizes, classes, labels, forest) -> np.ndarray:
+def _scan_short(
+    lists: np.ndarray, ids: np.ndarray, sets: _Sets, labels: np.ndarray, forest: bool
+) -> np.ndarray:
     """The same for many short lists at once; rows of a list are neighbours."""
     found = []
     for shift in range(1, SHORT_LIST):
@@ -255,8 +278,8 @@ def _scan_short(lists, ids, sizes, classes, labels, forest) -> np.ndarray:
         if not len(i):
             break
         j = i + shift
-        d = _difference(classes[i], classes[j])
-        near = (d <= most_different(sizes[i] + sizes[j])) & (labels[i] != labels[j])
+        d, near = sets[i].compare(sets[j])
+        near &= labels[i] != labels[j]
         found.append(np.stack([i[near], j[near], d[near]]))
     if not found:
         return np.empty((2, 0), np.int64)
@@ -281,7 +304,7 @@ def _scan_short(lists, ids, sizes, classes, labels, forest) -> np.ndarray:
 
 
 def _near_pairs(entries: DataFrame, forest: bool) -> DataFrame:
-    """Pairs (a, b) to compare, of entries (list, id, n, classes, label)."""
+    """Pairs (a, b) to compare, of entries (list, id, n, classes, fine, label)."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -301,14 +324,19 @@ def _near_pairs(entries: DataFrame, forest: bool) -> DataFrame:
         sizes = table.column("n").to_numpy().astype(np.int64)
         raw = b"".join(table.column("classes").to_pylist())
         classes = np.frombuffer(raw, np.uint8).reshape(-1, CLASSES)
+        many = table.column("fine").to_pylist()
+        is_fine = np.array([m is not None for m in many])
+        fine = np.zeros((len(many), FINE_CLASSES), np.uint8)
+        fine[is_fine] = np.frombuffer(b"".join(m for m in many if m), np.uint8).reshape(-1, FINE_CLASSES)
+        sets = _Sets(sizes, classes, fine, is_fine)
         _, first, count = np.unique(lists, return_index=True, return_counts=True)
         short = np.repeat((count > 1) & (count <= SHORT_LIST), count)
         pairs = [
-            _scan_short(lists[short], ids[short], sizes[short], classes[short], labels[short], forest)
+            _scan_short(lists[short], ids[short], sets[short], labels[short], forest)
         ]
         for at, m in zip(first[count > SHORT_LIST], count[count > SHORT_LIST]):
             part = slice(at, at + m)
-            pairs += _scan(ids[part], sizes[part], classes[part], labels[part], forest)
+            pairs += _scan(ids[part], sets[part], labels[part], forest)
         a, b = np.concatenate(pairs, axis=1)
         yield pa.RecordBatch.from_pydict({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
@@ -405,7 +433,8 @@ def group_similar(df: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     first = _stored(filled.groupBy("digest", "n").agg(F.min("id").alias("first")), "distinct-sets")
     sets = filled.join(first.select(F.col("first").alias("id"), "digest"), ["id", "digest"], "left_semi")
 
-    entries = sets.select("id", "n", "classes", F.explode("lists").alias("list"))
+    of_long = F.when(F.col("n") >= LONG, F.col("fine")).alias("fine")
+    entries = sets.select("id", "n", "classes", of_long, F.explode("lists").alias("list"))
     pairs = _stored(_near_pairs(entries.withColumn("label", F.col("id")), forest=True), "near-pairs")
     alike_pairs = _stored(_alike(pairs, texts, sets), "alike-pairs")
     links = _stored(alike_pairs.unionByName(_small_links(sets)).distinct(), "links")
@@ -423,11 +452,11 @@ def group_similar(df: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     parts = _stored(parts.select(F.explode(F.array("x", "y")).alias("label")).distinct(), "broken-parts")
     if not parts.isEmpty():
         again = (
-            sets.select("id", "n", "classes", "lists")
+            sets.select("id", "n", "classes", "fine", "lists")
             .join(label.withColumnRenamed("u", "id"), "id", "left")
             .withColumn("label", F.coalesce("label", "id"))
             .join(parts, "label", "left_semi")
-            .select("id", "n", "classes", "label", F.explode("lists").alias("list"))
+            .select("id", "n", "classes", "fine", "label", F.explode("lists").alias("list"))
         )
         more = _near_pairs(again, forest=False).join(pairs, ["a", "b"], "left_anti")
         more = _stored(more, "more-pairs")
