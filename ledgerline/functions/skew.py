@@ -1,11 +1,8 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Equi-joins that lose no row and keep missing keys apart.
 
-A shuffle join sends all rows of one key to one task.  The keys that hold at
-least ``support`` of the rows are found with ``freqItems`` (one pass, result
-bounded by ``1 / support`` keys); those rows join a broadcast copy of the
-matching right-hand rows, and all other rows take the ordinary shuffle join.
-The right side must be unique on the key, so the broadcast copy is bounded by
-the hot-key count.
+A key that holds a large share of the rows is left to adaptive execution, which
+splits its partition while the join runs.  Rows without a key match nothing, so
+they are spread over all tasks instead of meeting in one.
 """
 
 from __future__ import annotations
@@ -13,34 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_SUPPORT = 0.01
+#: Groups that rows without a key are spread over.
+NULL_KEY_GROUPS = 1_000
 
 
-def hot_keys(df: DataFrame, key: str, support: float = HOT_KEY_SUPPORT) -> DataFrame:
-    """Keys found in at least ``support`` of the rows (a superset; bounded)."""
+def join_unique_right(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join with a right side that is unique on ``key``."""
+    spread = F.when(
+        F.col(key).isNull(), F.pmod(F.xxhash64(*left.columns), F.lit(NULL_KEY_GROUPS))
+    ).otherwise(F.lit(-1))
     return (
-        df.stat.freqItems([key], support)
-        .select(F.explode(f"{key}_freqItems").alias(key))
-        .where(F.col(key).isNotNull())
+        left.withColumn("_spread", spread)
+        .join(right.withColumn("_spread", F.lit(-1).cast("bigint")), [key, "_spread"], "left")
+        .drop("_spread")
     )
-
-
-def join_unique_right(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: str = "left",
-    support: float = HOT_KEY_SUPPORT,
-) -> DataFrame:
-    """``left.join(right, key, how)`` for a right side unique on ``key``.
-
-    Hot keys of ``left`` are joined against a broadcast of their few right
-    rows; the rest is a normal shuffle join, so no task receives a hot key's
-    whole share.
-    """
-    hot = F.broadcast(hot_keys(left, key, support).withColumn("_hot", F.lit(True)))
-    flagged = left.join(hot, key, "left")
-    right_hot = right.join(hot.select(key), key, "left_semi")
-    hot_part = flagged.where(F.col("_hot")).join(F.broadcast(right_hot), key, how)
-    cold_part = flagged.where(F.col("_hot").isNull()).join(right, key, how)
-    return hot_part.unionByName(cold_part).drop("_hot")

@@ -122,7 +122,7 @@ def users_without_deposits(
 ) -> DataFrame:
     """Users of the user dimension with no loaded deposit (or no complete one)."""
     dep = deposits.where(complete()) if completed_only else deposits
-    return users.join(dep.select("user_sk"), "user_sk", "left_anti").select(
+    return users.join(dep.select("user_sk").distinct(), "user_sk", "left_anti").select(
         "user_sk", "user_id"
     )
 

@@ -321,23 +321,19 @@ def checked_rows(
 ) -> DataFrame:
     """Deduplicate per batch, look up users and list failed rules.
 
-    ``users`` holds ``user_id, user_sk, first_batch``.  The user lookup runs on
-    the raw rows, before deduplication, so the id shuffle that deduplicates
-    also serves the per-id choice of the loading batch.  Hot users are split
-    off and joined against a broadcast copy (see ``functions.skew``).
+    ``users`` holds ``user_id, user_sk, first_batch``.  Only the rows that
+    deduplication keeps are looked up.
     """
     with_batch = rows.withColumn("batch", batch)
     if loaded_ids is not None:
         with_batch = with_batch.join(loaded_ids, "id", "left_anti")
-    looked = join_unique_right(
-        with_batch,
+    best = join_unique_right(
+        dedupe(with_batch, per_batch=F.col("batch")),
         users.select(
             "user_id", "user_sk", F.col("first_batch").alias("user_first_batch")
         ),
         "user_id",
-        "left",
     )
-    best = dedupe(looked.repartition("fact", "id"), per_batch=F.col("batch"))
     return best.withColumn("failed", failed_rules(fact))
 
 
@@ -478,7 +474,7 @@ def new_dimension_members(extracts: dict[str, DataFrame], day: str) -> DataFrame
         values = dimension_values(extracts, name).where(
             valid_value(F.col("value"), dim.max_length)
         )
-        current = values.where(F.col("extract_date") < the_day).select("value")
+        current = values.where(F.col("extract_date") < the_day).select("value").distinct()
         staged = values.where(F.col("extract_date") == the_day).select("value")
         part = (
             staged.join(current, "value", "left_anti")

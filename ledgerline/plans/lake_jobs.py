@@ -21,9 +21,16 @@ def read_spread_lake(
     book: str | None = None,
     day: str | None = None,
     hour: str | None = None,
+    rejects_dir: str | None = None,
 ) -> DataFrame:
-    """Data lines of the CSV lake, by any mix of book, day and hour."""
-    return legacy_lake.read_spread_lake(lines(spark, source_dir), book, day, hour)
+    """Data lines of the CSV lake, by any mix of book, day and hour.
+
+    Lines of these folders that don't parse are set aside in ``rejects_dir``.
+    """
+    landed = lines(spark, source_dir)
+    bad = legacy_lake.unparsed_lines(landed, book, day, hour)
+    spread_lake.write_rejects(bad, rejects_dir or work_dir(spark, "lake-rejects"))
+    return legacy_lake.read_spread_lake(landed, book, day, hour)
 
 
 def lake_part_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,9 +59,7 @@ def migrate_legacy_lake(
         "ask",
         "spread",
     )
-    bad = parsed.where(F.col("reject_reason").isNotNull()).select(
-        "file_path", "line_no", F.col("_text").alias("line"), "reject_reason"
-    )
+    bad = legacy_lake.unparsed_lines(lines(spark, source_dir))
     spread_lake.write_spread_lake(good, lake_dir, max_rows_per_file=1_000_000)
     spread_lake.write_rejects(bad, rejects_dir)
     return spread_lake.read_lake(spark, lake_dir).drop("sequence")

@@ -129,7 +129,7 @@ def capture_spread_lake(
     source_dir: str,
     lake_dir: str | None = None,
     rejects_dir: str | None = None,
-    max_rows_per_file: int = 600,
+    max_rows_per_file: int = 1_000_000,
 ) -> DataFrame:
     """Write every observation to the lake and every other snapshot to rejects.
 

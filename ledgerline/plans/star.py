@@ -180,6 +180,11 @@ def load_extracts(
         checked.write.parquet(os.path.join(staging, fact_name))
         checked = spark.read.schema(checked.schema).parquet(os.path.join(staging, fact_name))
         loaded, rejected = W.split_loaded(checked)
+        if star.exists("rejects"):
+            # a repeated load sets nothing aside twice
+            known = star.rejects().select("fact", "id", "batch").alias("known")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in ("fact", "id", "batch")]
+            rejected = rejected.alias("new").join(known, same, "left_anti")
         staged[fact_name] = (loaded, rejected)
 
     if on_invalid == "raise":

@@ -79,17 +79,20 @@ def write_formatted_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with headered CSV: 18-decimal amounts, UTC microsecond times.
 
     Nulls are empty fields; there is no index column.  Every part file starts
-    with the header line.
+    with the header line.  Lines are written as text, since a CSV writer trims
+    values and leaves out rows whose only field is empty.
     """
-    (
-        formatted(df)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("quoteAll", False)
-        .csv(path)
-    )
+    fields = []
+    for name in df.columns:
+        value = F.coalesce(F.col(f"`{name}`"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('\\"')), F.lit('"'))
+        fields.append(F.when(value.rlike('[,"\\n\\r]'), quoted).otherwise(value))
+    line = F.concat_ws(",", *fields)
+    # ids start at a multiple of 2^33 in every partition, and each makes one file
+    first = F.monotonically_increasing_id() % F.lit(2**33) == 0
+    header = F.lit(",".join(df.columns) + "\n")
+    lines = formatted(df).select(F.when(first, F.concat(header, line)).otherwise(line).alias("value"))
+    lines.write.mode("overwrite").text(path)
 
 
 def data_lines(spark: SparkSession, path: str, header: str) -> DataFrame:

@@ -81,13 +81,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reject_reason", F.when(~ok, F.lit("unparsed")))
 
 
-def read_spread_lake(
-    lines: DataFrame,
-    book: str | None = None,
-    day: str | None = None,
-    hour: str | None = None,
+def _in_folders(
+    lines: DataFrame, book: str | None, day: str | None, hour: str | None
 ) -> DataFrame:
-    """Data lines of the CSV lake, optionally limited to folder values.
+    """Parsed lines, optionally limited to folder values.
 
     A book filter becomes a path-prefix filter that the Parquet scan can use.
     """
@@ -97,11 +94,33 @@ def read_spread_lake(
     for column, value in (("book", book), ("date", day), ("hour", hour)):
         if value is not None:
             parsed = parsed.where(F.col(column) == F.lit(value))
-    return parsed.where(F.col("reject_reason").isNull()).select(
+    return parsed
+
+
+def read_spread_lake(
+    lines: DataFrame,
+    book: str | None = None,
+    day: str | None = None,
+    hour: str | None = None,
+) -> DataFrame:
+    """Data lines of the CSV lake, optionally limited to folder values."""
+    return _in_folders(lines, book, day, hour).where(F.col("reject_reason").isNull()).select(
         "file_path", "line_no", "orderbook_timestamp", "book", "bid", "ask", "spread", "date", "hour"
     )
 
 
+def unparsed_lines(
+    lines: DataFrame,
+    book: str | None = None,
+    day: str | None = None,
+    hour: str | None = None,
+) -> DataFrame:
+    """Lines that don't parse, with their file, number and reason."""
+    return _in_folders(lines, book, day, hour).where(F.col("reject_reason").isNotNull()).select(
+        "file_path", "line_no", F.col("_text").alias("line"), "reject_reason"
+    )
+
+
 def lake_part_manifest(lines: DataFrame) -> DataFrame:
     """Per folder: highest part number (as an integer), files, data lines."""
     per_file = lines.groupBy("file_path").agg(

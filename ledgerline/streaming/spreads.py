@@ -7,8 +7,9 @@ repeating rows.
 
 Redelivered copies of a snapshot repeat the whole landed row, including
 ``received_at``, so they are dropped with ``dropDuplicatesWithinWatermark``
-on a ``received_at`` watermark: the state stays bounded, and since landing
-time only moves forward no snapshot is ever late for it.  Jobs that group by
+on a ``received_at`` watermark.  It lies ``REDELIVERY_WINDOW`` behind the newest
+landing time, so files of slow writers and backfills still count, and the state
+holds the ids of that time only.  Jobs that group by
 the snapshot's own time use a watermark on ``orderbook_timestamp`` and may
 drop observations that arrive more than the allowed lateness behind.
 """
@@ -36,8 +37,9 @@ LANDED_SNAPSHOT = T.StructType(
         T.StructField("body", T.StringType()),
     ]
 )
-# How long after a snapshot's landing time its redelivered copies may arrive.
-REDELIVERY_WINDOW = "1 hour"
+# How far behind the newest snapshot a file may land.  Ids are remembered for so
+# long to drop copies; whatever lands even later is left to a batch capture.
+REDELIVERY_WINDOW = "30 days"
 
 
 def snapshot_stream(

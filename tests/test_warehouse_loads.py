@@ -82,7 +82,10 @@ def test_rerun_adds_nothing_and_keeps_keys(spark, scratch_dir):
     path = os.path.join(scratch_dir, "star")
     load_extracts(spark, extracts(spark), path)
     before = snapshot(Star(spark, path))
+    aside = sorted((r["fact"], r["id"]) for r in Star(spark, path).rejects().collect())
+    assert aside
     report = load_extracts(spark, extracts(spark), path)
+    assert sorted((r["fact"], r["id"]) for r in Star(spark, path).rejects().collect()) == aside
     assert report.agg(F.sum("rows_added")).first()[0] in (None, 0)
     assert snapshot(Star(spark, path)) == before
 
