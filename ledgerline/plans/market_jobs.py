@@ -151,6 +151,23 @@ def capture_spread_lake(
     return spread_lake.read_lake(spark, lake_dir)
 
 
+def lake_rejects_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed snapshots that give no observation, per book, landing day and reason."""
+    decoded = order_books.decode_snapshots(snapshots(spark, source_dir))
+    return (
+        decoded.select(
+            "snapshot_id",
+            F.lower(F.trim("book")).alias("book"),
+            F.to_date("received_at").alias("date"),
+            F.regexp_replace(ops.unobservable_reason(), "^empty_.*", "empty_side").alias("reason"),
+        )
+        .where(F.col("reason").isNotNull())
+        .dropDuplicates(["snapshot_id"])
+        .groupBy("book", "date", "reason")
+        .agg(F.count("*").alias("snapshots"))
+    )
+
+
 def write_spread_lake(
     spark: SparkSession,
     source_dir: str,

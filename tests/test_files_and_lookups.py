@@ -1,4 +1,4 @@
-"""User lookups keep every row; CSV files keep every row and character."""
+"""Nothing gets lost: user lookups, CSV files and what loads set aside."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerline.functions.skew import join_unique_right
-from ledgerline.plans import file_jobs, lake_jobs
+from ledgerline.plans import file_jobs, lake_jobs, market_jobs
 from ledgerline.sources import csv_files
 from ledgerline.sources.tables import read_table
 from tests.conftest import sf_dir
@@ -62,3 +62,13 @@ def test_unparsed_lake_lines_are_set_aside(spark, scratch_dir):
     kept = lake_jobs.read_spread_lake(spark, source, rejects_dir=aside)
     assert [r["line_no"] for r in kept.collect()] == [2]
     assert [(r["file_path"], r["line_no"]) for r in spark.read.parquet(aside).collect()] == [(name, 3)]
+
+
+def test_every_snapshot_is_observed_or_set_aside(spark):
+    source = sf_dir("odd")
+    aside = market_jobs.lake_rejects_summary(spark, source).collect()
+    landed = read_table(spark, source, "book_snapshots").select("snapshot_id").distinct().count()
+    assert sum(r["snapshots"] for r in aside) + market_jobs.spread_observations(spark, source).count() == landed
+    assert {r["reason"] for r in aside} <= {
+        "malformed", "bad_time", "bad_sequence", "bad_level", "empty_side", "zero_ask"
+    }
