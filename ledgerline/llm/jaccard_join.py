@@ -462,7 +462,7 @@ def group_similar(df: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         more = _stored(more, "more-pairs")
         joined = _stored(_alike(more, texts, sets), "more-links")
         if not joined.isEmpty():
-            found = components(links.unionByName(joined))
+            found = components(found.toDF("a", "b").unionByName(joined))
 
     return (
         entered.select("id", "n", "digest")

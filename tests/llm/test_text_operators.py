@@ -70,9 +70,11 @@ def test_large_group_of_near_copies(spark):
     assert [r[0] for r in found.collect()] == [0]
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("at_once", [10, 10_000])
+def test_components_of_chains_and_stars(spark, at_once):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
-    got = {r.u: r.v for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    rows = spark.createDataFrame(links, "a long, b long")
+    got = {r.u: r.v for r in components(rows, at_once).collect()}
     assert got == {i: 10 for i in range(11, 41)} | {i: 100 for i in range(101, 130)}
 
 
