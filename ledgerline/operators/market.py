@@ -86,10 +86,13 @@ def spread_observations(raw: DataFrame) -> DataFrame:
     return keep_observable(narrow)
 
 
-def unobservable_reason() -> Column:
-    """Why a decoded snapshot gives no observation; null when it gives one."""
-    bid = M.best_bid(F.col("bids"))
-    ask = M.best_ask(F.col("asks"))
+def unobservable_reason(bid: Column | None = None, ask: Column | None = None) -> Column:
+    """Why a decoded snapshot gives no observation; null when it gives one.
+
+    ``bid`` and ``ask`` are the best prices where they are already known.
+    """
+    bid = M.best_bid(F.col("bids")) if bid is None else bid
+    ask = M.best_ask(F.col("asks")) if ask is None else ask
     return (
         F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
         .when(bid.isNull(), F.lit("empty_bids"))
@@ -216,23 +219,27 @@ def observation_batches(observations: DataFrame, n: int = 600) -> DataFrame:
     )
 
 
-def pooled_spread(raw: DataFrame, n: int = 600) -> DataFrame:
-    """Pool the levels of N consecutive valid snapshots of a book and day.
-
-    All valid snapshots take part, one-sided ones too.  The pooled bid is the
-    highest bid and the pooled ask the lowest ask over the batch; the spread
-    may be negative and is null when a side is missing or the ask is 0.
-    """
-    snaps = _distinct_valid(
+def best_quotes(raw: DataFrame) -> DataFrame:
+    """Time, sequence, best bid and best ask of each valid snapshot, one-sided ones too."""
+    return _distinct_valid(
         raw,
         "book",
         "updated_at",
         "sequence",
         M.best_bid(F.col("bids")).alias("bid"),
         M.best_ask(F.col("asks")).alias("ask"),
-    ).withColumn("date", F.to_date("updated_at"))
+    )
+
+
+def pooled_spread(quotes: DataFrame, n: int = 600) -> DataFrame:
+    """Pool the levels of N consecutive valid snapshots of a book and day.
+
+    ``quotes`` are those of :func:`best_quotes`.  The pooled bid is the
+    highest bid and the pooled ask the lowest ask over the batch; the spread
+    may be negative and is null when a side is missing or the ask is 0.
+    """
     numbered = number_rows(
-        snaps,
+        quotes.withColumn("date", F.to_date("updated_at")),
         order=[F.col("updated_at"), F.col("sequence"), F.col("snapshot_id")],
         buckets=[minute_of(F.col("updated_at"))],
         group=["book", "date"],

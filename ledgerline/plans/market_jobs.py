@@ -28,6 +28,13 @@ def observations(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.spread_observations(snapshots(spark, source_dir))
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """Write narrow rows that a job reads more than once, so bodies are decoded once."""
+    folder = work_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def read_order_books(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decoded snapshots, one per snapshot_id, with a reject reason."""
     return order_books.read_order_books(snapshots(spark, source_dir))
@@ -67,12 +74,12 @@ def sort_order_levels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def observation_batches(spark: SparkSession, source_dir: str, n: int = 600) -> DataFrame:
     """Per book and day, observations numbered into batches of ``n``."""
-    return ops.observation_batches(observations(spark, source_dir), n)
+    return ops.observation_batches(_stored(observations(spark, source_dir), "observations"), n)
 
 
 def pooled_spread(spark: SparkSession, source_dir: str, n: int = 600) -> DataFrame:
     """One pooled spread per ``n`` consecutive snapshots of a book and day."""
-    return ops.pooled_spread(snapshots(spark, source_dir), n)
+    return ops.pooled_spread(_stored(ops.best_quotes(snapshots(spark, source_dir)), "quotes"), n)
 
 
 def ten_minute_batches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,7 +101,7 @@ def alert_episodes(
     spark: SparkSession, source_dir: str, thresholds: Sequence[float] = ALERT_THRESHOLDS
 ) -> DataFrame:
     """Runs of consecutive observations above each alert threshold."""
-    return ops.alert_episodes(observations(spark, source_dir), thresholds)
+    return ops.alert_episodes(_stored(observations(spark, source_dir), "observations"), thresholds)
 
 
 def late_snapshots(
@@ -140,13 +147,14 @@ def capture_spread_lake(
     raw = snapshots(spark, source_dir)
     lake_dir = lake_dir or work_dir(spark, "spread-lake")
     rejects_dir = rejects_dir or work_dir(spark, "spread-rejects")
-    decoded = order_books.decode_snapshots(raw)
-    rejects = (
-        decoded.select("snapshot_id", "book", "received_at", ops.unobservable_reason().alias("reject_reason"))
-        .where(F.col("reject_reason").isNotNull())
-        .dropDuplicates(["snapshot_id"])
+    candidates = _stored(
+        ops.observation_candidates(raw, "received_at").dropDuplicates(["snapshot_id"]), "candidates"
     )
-    spread_lake.write_spread_lake(ops.spread_observations(raw), lake_dir, max_rows_per_file)
+    reason = ops.unobservable_reason(F.col("bid"), F.col("ask"))
+    rejects = candidates.select(
+        "snapshot_id", "book", "received_at", reason.alias("reject_reason")
+    ).where(F.col("reject_reason").isNotNull())
+    spread_lake.write_spread_lake(ops.keep_observable(candidates), lake_dir, max_rows_per_file)
     spread_lake.write_rejects(rejects, rejects_dir)
     return spread_lake.read_lake(spark, lake_dir)
 
@@ -189,7 +197,7 @@ def write_spread_lake_by_minute(
     still holds every observation once.
     """
     lake_dir = lake_dir or work_dir(spark, "spread-lake-minute")
-    obs = observations(spark, source_dir)
+    obs = _stored(observations(spark, source_dir), "observations")
     spread_lake.write_spread_lake_by_minute(obs, lake_dir)
     minute = F.date_trunc("minute", "orderbook_timestamp")
     busiest = (
