@@ -24,7 +24,7 @@ from ledgerline import schemas
 from ledgerline.functions.layout import clustered_for_write
 from ledgerline.operators import warehouse as W
 from ledgerline.session import use_utc, work_dir
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, table_path
 
 EXTRACTS = ("accounts", "deposits", "withdrawals", "account_events")
 DIMENSION_ORDER = ("interfaces", "statuses", "events", "currencies", "users")
@@ -238,17 +238,29 @@ def _remove(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-_LOADED: dict[tuple[str, str], str] = {}
+_LOADED: dict[tuple, str] = {}
+
+
+def _state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Size and time of the last change of a file or folder."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(p).getLength(), fs.getFileStatus(p).getModificationTime()
 
 
 def star_for(spark: SparkSession, source_dir: str) -> Star:
-    """The star loaded in one pass from ``source_dir``, once per application.
+    """The star at ``source_dir``, or one loaded in one pass from the extracts there.
 
-    Queries over the star share one load per Spark application; the tables
-    live in a fresh folder under the session's checkpoint root.
+    A folder that loads have written a star to is used as it is.  Otherwise
+    queries share one load per Spark application until an extract changes; the
+    tables live in a fresh folder under the session's checkpoint root.
     """
     use_utc(spark)
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+    given = Star(spark, source_dir)
+    if given.exists(STAR_TABLES[0]):
+        return given
+    extracts = tuple(_state(spark, table_path(source_dir, name)) for name in EXTRACTS)
+    key = (spark.sparkContext.applicationId, source_dir, extracts)
     path = _LOADED.get(key)
     if path is None:
         path = work_dir(spark, "star")

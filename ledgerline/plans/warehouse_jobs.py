@@ -8,6 +8,8 @@ warehouse.  Extract-level jobs read the extracts directly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -275,3 +277,38 @@ def daily_currency_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_withdrawals_by_interface(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day, interface and currency: withdrawal counts and complete sums."""
     return A.daily_withdrawals_by_interface(_star(spark, source_dir).table("fact_withdrawals"))
+
+
+def answer_questions(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The eight business questions with their defaults, answered from the star at ``star_dir``.
+
+    One row per row of each answer: ``number`` has counts, ``amount`` the total
+    and ``last_login`` the date; what an answer doesn't give is null.
+    """
+    users = _star(spark, star_dir).table("dim_users").select("user_sk", "user_id")
+    depositors = frequent_depositors(spark, star_dir).join(users, "user_sk", "left")
+    logins = login_count(spark, star_dir).join(users, "user_sk", "left")
+    answers = [
+        ("active_users", active_users(spark, star_dir), {"number": "active_users"}),
+        ("users_without_deposits", users_without_deposits(spark, star_dir), {"user_id": "user_id"}),
+        ("frequent_depositors", depositors, {"user_id": "user_id", "number": "historical_deposits"}),
+        ("last_login", last_login(spark, star_dir), {"user_id": "user_id", "last_login": "last_login"}),
+        ("login_count", logins, {"user_id": "user_id", "number": "login_count"}),
+        ("currencies_deposited", currencies_deposited(spark, star_dir),
+         {"number": "total_unique_currencies_deposited"}),
+        ("currencies_withdrawn", currencies_withdrawn(spark, star_dir),
+         {"number": "total_unique_currencies_withdrew"}),
+        ("total_deposited", total_deposited(spark, star_dir), {"amount": "total_amount_deposited"}),
+    ]
+    kinds = {"user_id": "string", "number": "bigint", "amount": "decimal(38,18)", "last_login": "date"}
+    parts = [
+        answer.select(
+            F.lit(question).alias("question"),
+            *[
+                (F.col(given[name]) if name in given else F.lit(None)).cast(kind).alias(name)
+                for name, kind in kinds.items()
+            ],
+        )
+        for question, answer, given in answers
+    ]
+    return reduce(DataFrame.unionByName, parts)

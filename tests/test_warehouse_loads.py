@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.plans import daily_load
+from ledgerline.plans import daily_load, warehouse_jobs
 from ledgerline.plans.star import STAR_TABLES, InvalidRows, Star, load_extracts
 
 D1, D2, D3 = dt.date(2024, 5, 1), dt.date(2024, 5, 2), dt.date(2024, 5, 3)
@@ -122,3 +122,23 @@ def test_raise_mode_writes_no_fact(spark, scratch_dir):
         load_extracts(spark, extracts(spark), path, on_invalid="raise")
     star = Star(spark, path)
     assert star.fact_table("deposits") is None
+
+
+def test_questions_follow_an_existing_star(spark, scratch_dir):
+    """Answers worked out by hand, before and after a further day is loaded."""
+    star_dir = os.path.join(scratch_dir, "asked")
+
+    def ask():
+        return {
+            "deposited": warehouse_jobs.total_deposited(spark, star_dir, "mxn", "2024-05-01").first()[0],
+            "active": warehouse_jobs.active_users(spark, star_dir, "2024-05-01").first()[0],
+            "idle": {r.user_id for r in warehouse_jobs.users_without_deposits(spark, star_dir).collect()},
+        }
+
+    daily_load.load_day(spark, extracts(spark), star_dir, "2024-05-01")
+    assert ask() == {"deposited": Decimal(10), "active": 1, "idle": set()}
+    daily_load.load_day(spark, extracts(spark), star_dir, "2024-05-02")
+    later = ask()
+    assert (later["deposited"], later["active"]) == (Decimal(10), 2)
+    answers = {r.question: r for r in warehouse_jobs.answer_questions(spark, star_dir).collect()}
+    assert answers["active_users"].number == 0 and answers["total_deposited"].amount is None
