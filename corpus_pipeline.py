@@ -27,6 +27,10 @@ from ledgerline.llm import (
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import read_table
 
+#: Near copies share so many percent of their runs of so many words.
+COPY_WORDS = 5
+COPY_PERCENT = 80
+
 
 def language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     known = languages.learn_languages(docs.where(~languages.held_out(F.col("doc_id"))))
@@ -39,7 +43,8 @@ def lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    copies = jaccard_join.group_similar(docs).where("component_id != doc_id").select("doc_id")
+    groups = jaccard_join.group_similar(docs, shingle=COPY_WORDS, percent=COPY_PERCENT)
+    copies = groups.where("component_id != doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

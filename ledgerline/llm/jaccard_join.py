@@ -1,4 +1,4 @@
-"""Texts that share at least 90 % of their word 3-grams, joined exactly.
+"""Texts that share most of their word n-grams, joined exactly.
 
 A text's set has its distinct shingles.  Equal sets are one set from the start.
 For the others there are two ways, and a set takes the one that costs less for
@@ -19,6 +19,8 @@ pairs between the parts that fell apart are compared as well.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 from math import comb
 
@@ -31,14 +33,12 @@ from ledgerline.llm.components import components
 from ledgerline.llm.texts import column_function
 from ledgerline.session import work_dir
 
-SHINGLE = 3
 #: What an entry in an inverted list costs, in subsets of a small set.
 ENTRY_COST = 8
 #: Classes that shingles are counted in.  Few are enough to tell most sets apart,
-#: sets of ``LONG`` shingles and more need many.
+#: long ones need many.
 CLASSES = 32
 FINE_CLASSES = 128
-LONG = 1_500
 #: Frequent shingles that are put last; more of them only make lists shorter.
 FREQUENT = 200_000
 #: Shingles that a task gathers before it counts them.
@@ -79,8 +79,8 @@ class _Powers:
 _powers = _Powers()
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Hashes of the distinct shingles, ascending.
+def shingle_set(text: str | None, shingle: int) -> np.ndarray:
+    """Hashes of the distinct shingles of so many words, ascending.
 
     A text of fewer words is one shingle as a whole; without words there is none.
     """
@@ -93,42 +93,59 @@ def shingle_set(text: str | None) -> np.ndarray:
     up, down = _powers(len(raw))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[raw] * up, dtype=np.uint64)])
     words = _mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    n = min(SHINGLE, len(words))
+    n = min(shingle, len(words))
     grams = np.full(len(words) - n + 1, n, np.uint64)
     for i in range(n):
         grams = _mixed(grams + words[i : len(words) - n + 1 + i] * np.uint64(2 * i + 3))
     return np.unique(grams)
 
 
-def least_shared(n: int) -> int:
-    """Shingles that a set of n has in common with any similar set, at least."""
-    return (9 * n + 9) // 10
+@dataclass(frozen=True)
+class Likeness:
+    """When two texts are alike: words of a shingle, and percent of all shingles shared."""
 
+    shingle: int
+    percent: int
 
-def alike(shared: int, n: int, m: int) -> bool:
-    return 100 * shared >= 90 * (n + m - shared)
+    def __post_init__(self):
+        if self.shingle < 1 or not 1 <= self.percent <= 99:
+            raise ValueError(f"shingles need a word, and the share has to be 1 to 99 percent: {self}")
 
+    def least_shared(self, n: int) -> int:
+        """Shingles that a set of n has in common with any similar set, at least."""
+        return -(-self.percent * n // 100)
 
-def most_different(total):
-    """Shingles that only one of two similar sets has, at most, by the sum of their sizes."""
-    return total - 2 * -(-9 * total // 19)
+    def alike(self, shared, n, m):
+        return 100 * shared >= self.percent * (n + m - shared)
 
+    def most_different(self, total):
+        """Shingles that only one of two similar sets has, at most, by the sum of their sizes."""
+        return total - 2 * -(-self.percent * total // (100 + self.percent))
 
-def subsets_cost(n: int) -> int:
-    return sum(comb(n, k) for k in range(n - least_shared(n) + 1))
+    def subsets_cost(self, n: int) -> int:
+        return sum(comb(n, k) for k in range(n - self.least_shared(n) + 1))
 
+    @cached_property
+    def small(self) -> int:
+        """The size up to which listing subsets costs less than inverted lists."""
+        n = 1
+        while self.subsets_cost(n) <= ENTRY_COST * (n - self.least_shared(n) + 1):
+            n += 1
+        return n - 1
 
-def largest_small_set() -> int:
-    """The size up to which listing subsets costs less than inverted lists."""
-    n = 1
-    while subsets_cost(n) <= ENTRY_COST * (n - least_shared(n) + 1):
-        n += 1
-    return n - 1
+    @cached_property
+    def listed(self) -> int:
+        """Sets from this size on can be similar to a large one."""
+        return self.least_shared(self.small + 1)
 
+    @cached_property
+    def long(self) -> int:
+        """The size from which few classes can't tell unlike sets apart.
 
-SMALL = largest_small_set()
-#: Sets from this size on can be similar to a large one.
-LISTED = least_shared(SMALL + 1)
+        The classes of unlike sets differ by the root of the size, those of
+        similar sets by a fixed part of it.
+        """
+        return round(4.155 * ((100 + self.percent) / (100 - self.percent)) ** 2)
 
 
 def _digest(hashes: np.ndarray) -> int:
@@ -136,7 +153,7 @@ def _digest(hashes: np.ndarray) -> int:
     return int(_mixed(np.array([np.bitwise_xor.reduce(_mixed(hashes + np.uint64(7)))], np.uint64) + np.uint64(len(hashes)))[0].view(np.int64))
 
 
-def _frequent(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _frequent(texts: DataFrame, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that are frequent within a task's rows, ascending, with their counts.
 
     This only decides the order of shingles, which may be any as long as it is
@@ -155,7 +172,7 @@ def _frequent(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
         for batch in batches:
             for text in batch.column(0):
-                held.append(shingle_set(text.as_py()))
+                held.append(shingle_set(text.as_py(), shingle))
                 size += len(held[-1])
                 if size >= COUNTED_AT_ONCE:
                     yield counted()
@@ -175,25 +192,25 @@ def _frequent(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], found.column("n").to_numpy()[order]
 
 
-def _entries(frequent: tuple[np.ndarray, np.ndarray]):
+def _entries(frequent: tuple[np.ndarray, np.ndarray], like: Likeness):
     """For a text: its set's size and digest, subsets or list entries, and classes."""
     shingles, counts = frequent
 
     def start():
         def enter(text: str | None) -> dict:
-            own = shingle_set(text)
+            own = shingle_set(text, like.shingle)
             n = len(own)
             row = {"n": n, "digest": _digest(own) if n else None, "subsets": [], "lists": [], "classes": b"", "fine": b""}
             if not n:
                 return row
-            spare = n - least_shared(n)
-            if n <= SMALL:
+            spare = n - like.least_shared(n)
+            if n <= like.small:
                 row["subsets"] = [
                     {"subset": _digest(np.delete(own, gone)), "size": n - k}
                     for k in range(spare + 1)
                     for gone in map(list, combinations(range(n), k))
                 ]
-            if n >= LISTED:
+            if n >= like.listed:
                 often = np.zeros(n, np.int64)
                 if len(shingles):
                     at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
@@ -224,16 +241,19 @@ def _difference(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class _Sets:
     """Sizes and classes of the sets of some entries."""
 
-    def __init__(self, sizes: np.ndarray, classes: np.ndarray, fine: np.ndarray, is_fine: np.ndarray):
+    def __init__(
+        self, like: Likeness, sizes: np.ndarray, classes: np.ndarray, fine: np.ndarray, is_fine: np.ndarray
+    ):
+        self.like = like
         self.sizes, self.classes, self.fine, self.is_fine = sizes, classes, fine, is_fine
 
     def __getitem__(self, at) -> _Sets:
-        return _Sets(self.sizes[at], self.classes[at], self.fine[at], self.is_fine[at])
+        return _Sets(self.like, self.sizes[at], self.classes[at], self.fine[at], self.is_fine[at])
 
     def compare(self, other: _Sets) -> tuple[np.ndarray, np.ndarray]:
         """The least difference from the other sets, and whether they may be alike."""
         d = _difference(self.classes, other.classes)
-        most = most_different(self.sizes + other.sizes)
+        most = self.like.most_different(self.sizes + other.sizes)
         more = np.flatnonzero((d <= most) & self.is_fine & other.is_fine)
         if len(more):
             against = other.fine if other.fine.ndim == 1 else other.fine[more]
@@ -303,7 +323,7 @@ def _scan_short(
     return np.stack([ids[i], ids[j]])
 
 
-def _near_pairs(entries: DataFrame, forest: bool) -> DataFrame:
+def _near_pairs(entries: DataFrame, like: Likeness, forest: bool) -> DataFrame:
     """Pairs (a, b) to compare, of entries (list, id, n, classes, fine, label)."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -328,7 +348,7 @@ def _near_pairs(entries: DataFrame, forest: bool) -> DataFrame:
         is_fine = np.array([m is not None for m in many])
         fine = np.zeros((len(many), FINE_CLASSES), np.uint8)
         fine[is_fine] = np.frombuffer(b"".join(m for m in many if m), np.uint8).reshape(-1, FINE_CLASSES)
-        sets = _Sets(sizes, classes, fine, is_fine)
+        sets = _Sets(like, sizes, classes, fine, is_fine)
         _, first, count = np.unique(lists, return_index=True, return_counts=True)
         short = np.repeat((count > 1) & (count <= SHORT_LIST), count)
         pairs = [
@@ -355,13 +375,13 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def _nearer(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _nearer(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
     """The pairs (a, b) that may be alike by their many classes too."""
 
     def start():
         def near(x: bytes, y: bytes, total: int) -> bool:
             a, b = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
-            return bool(_difference(a, b) <= most_different(total))
+            return bool(_difference(a, b) <= like.most_different(total))
 
         return near
 
@@ -374,12 +394,12 @@ def _nearer(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _alike(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
+def _alike(pairs: DataFrame, texts: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
     """The pairs (a, b) that are alike, by the full sets of both texts (id, text)."""
-    pairs = _stored(_nearer(pairs, sets), "nearer-pairs")
+    pairs = _stored(_nearer(pairs, sets, like), "nearer-pairs")
     ids = _stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
     few = ids.count() <= SENT_IDS
-    whole = column_function("binary", lambda: lambda text: shingle_set(text).tobytes())
+    whole = column_function("binary", lambda: lambda text: shingle_set(text, like.shingle).tobytes())
     full = texts.join(F.broadcast(ids) if few else ids, "id", "left_semi").select(
         "id", whole(F.col("text")).alias("own")
     )
@@ -388,7 +408,7 @@ def _alike(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
     def start():
         def compare(x: bytes, y: bytes) -> bool:
             a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            return alike(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))
+            return like.alike(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))
 
         return compare
 
@@ -400,7 +420,7 @@ def _alike(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _small_links(sets: DataFrame) -> DataFrame:
+def _small_links(sets: DataFrame, like: Likeness) -> DataFrame:
     """Links (a, b) of small sets, by way of the smallest set with the same subset."""
     listed = sets.select("id", "n", F.inline("subsets"))
     middle = (
@@ -409,7 +429,7 @@ def _small_links(sets: DataFrame) -> DataFrame:
         .where("sets > 1")
     )
     # both sets have the subset, and any two that are alike because of it are like the first
-    enough = 100 * F.col("size") >= 90 * (F.col("n") + F.col("first.n") - F.col("size"))
+    enough = like.alike(F.col("size"), F.col("n"), F.col("first.n"))
     return (
         listed.join(middle, ["subset", "size"])
         .where(enough & (F.col("id") != F.col("first.id")))
@@ -417,27 +437,30 @@ def _small_links(sets: DataFrame) -> DataFrame:
     )
 
 
-def group_similar(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def group_similar(
+    df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, percent: int = 90
+) -> DataFrame:
     """One row (``key``, ``n_shingles``, ``component_id``) for each row of ``df``.
 
-    Texts are linked if they share at least 90 % of all their shingles, and the
-    component is the smallest key that can be reached over links, the own one
+    Texts are linked if they share at least ``percent`` % of all their shingles of
+    ``shingle`` words, and the component is the smallest key that can be reached over links, the own one
     included.  Null, empty and blank texts have no shingles and no links.  Rows
     that share a key count as linked; rows without a key have no component.
     """
+    like = Likeness(shingle, percent)
     texts = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    enter = _entries(_frequent(texts.select("text")))
+    enter = _entries(_frequent(texts.select("text"), shingle), like)
     entered = _stored(texts.select("id", enter(F.col("text")).alias("e")).select("id", "e.*"), "sets")
 
     filled = entered.where("n > 0 and id is not null")
     first = _stored(filled.groupBy("digest", "n").agg(F.min("id").alias("first")), "distinct-sets")
     sets = filled.join(first.select(F.col("first").alias("id"), "digest"), ["id", "digest"], "left_semi")
 
-    of_long = F.when(F.col("n") >= LONG, F.col("fine")).alias("fine")
+    of_long = F.when(F.col("n") >= like.long, F.col("fine")).alias("fine")
     entries = sets.select("id", "n", "classes", of_long, F.explode("lists").alias("list"))
-    pairs = _stored(_near_pairs(entries.withColumn("label", F.col("id")), forest=True), "near-pairs")
-    alike_pairs = _stored(_alike(pairs, texts, sets), "alike-pairs")
-    links = _stored(alike_pairs.unionByName(_small_links(sets)).distinct(), "links")
+    pairs = _stored(_near_pairs(entries.withColumn("label", F.col("id")), like, forest=True), "near-pairs")
+    alike_pairs = _stored(_alike(pairs, texts, sets, like), "alike-pairs")
+    links = _stored(alike_pairs.unionByName(_small_links(sets, like)).distinct(), "links")
     found = components(links)
 
     # where a forest broke, its parts may still be linked elsewhere
@@ -458,9 +481,9 @@ def group_similar(df: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
             .join(parts, "label", "left_semi")
             .select("id", "n", "classes", "fine", "label", F.explode("lists").alias("list"))
         )
-        more = _near_pairs(again, forest=False).join(pairs, ["a", "b"], "left_anti")
+        more = _near_pairs(again, like, forest=False).join(pairs, ["a", "b"], "left_anti")
         more = _stored(more, "more-pairs")
-        joined = _stored(_alike(more, texts, sets), "more-links")
+        joined = _stored(_alike(more, texts, sets, like), "more-links")
         if not joined.isEmpty():
             found = components(found.toDF("a", "b").unionByName(joined))
 

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerline.llm import (
     decontamination,
     fingerprints,
@@ -32,32 +33,43 @@ def words(rng, n, prefix="w"):
     return [f"{prefix}{i}" for i in rng.integers(0, 5000, n)]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_similar_texts_equal_brute_force(spark, seed):
+@pytest.mark.parametrize("seed, shingle, percent", [(1, 3, 90), (2, 3, 90), (3, 5, 80), (4, 2, 60)])
+def test_similar_texts_equal_brute_force(spark, seed, shingle, percent):
     rng = np.random.default_rng(seed)
     texts = [None, "", " \n", "one", "One", "two words", "a b c d", "a b c d"]
     for n in (8, 12, 14, 15, 16, 17, 40, 150, 600):
         base = words(rng, n)
-        for edits in (0, 0, 1, 1, 2, 3, 5):
+        for edits in (0, 0, 1, 1, 2, 3, 5, n // 60, n // 40):
             copy = list(base)
             for at in rng.integers(0, n, edits):
                 copy[at] = f"x{rng.integers(0, 10**6)}"
             texts.append(" ".join(copy if edits != 5 else copy[: n - 1]))
-    got = {r.doc_id: r for r in jaccard_join.group_similar(frame(spark, texts)).collect()}
+    found = jaccard_join.group_similar(frame(spark, texts), shingle=shingle, percent=percent)
+    got = {r.doc_id: r for r in found.collect()}
 
     sets = []
     for text in texts:
         parts = re.findall(r"[^ \t\n]+", (text or "").lower())
-        sets.append({*zip(parts, parts[1:], parts[2:])} if len(parts) > 2 else {tuple(parts)} - {()})
+        runs = {*zip(*(parts[i:] for i in range(shingle)))}
+        sets.append(runs if len(parts) >= shingle else {tuple(parts)} - {()})
     label = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((label[a], label[b]))
             label = [low if x == high else x for x in label]
     assert [got[i].component_id for i in range(len(texts))] == label
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_corpus_keeps_one_of_near_copies(spark):
+    """One changed word of 54 leaves 82 % of the runs of five words, and 89 % of those of three."""
+    rng = np.random.default_rng(8)
+    text = words(rng, 54)
+    copy = [*text[:20], "changed", *text[21:]]
+    docs = frame(spark, [" ".join(text), " ".join(copy), " ".join(words(rng, 54))])
+    assert sorted(r.doc_id for r in corpus_pipeline.near_copies(spark, docs, "").collect()) == [0, 2]
+
+
 def test_large_group_of_near_copies(spark):
     """More sets than a short list holds, chained by single edits."""
     rng = np.random.default_rng(5)
