@@ -7,6 +7,9 @@ to tell get an exact count.  Everything here is DataFrame expressions.
 
 Lines that occur fewer times than the threshold can't be on that many sites, so
 only the others get a sketch.
+
+The lines of a document that many sites have copied as a whole are on many sites
+too.  Such copies stay as they are, as otherwise no copy would be left.
 """
 
 from __future__ import annotations
@@ -22,9 +25,6 @@ LEAST_SITES = 10
 #: 2^11 registers: a standard error of 2.3 %.
 SKETCH_BITS = 11
 STANDARD_ERROR = 1.04 / 2 ** (SKETCH_BITS / 2)
-#: Boilerplate surrounds a text.  Where it would be more than this part of the
-#: text, the document is a copy as a whole, which isn't for lines to decide.
-MOST_REMOVED = 0.5
 
 
 def _hash(line: Column) -> Column:
@@ -56,6 +56,29 @@ def boilerplate_lines(held: DataFrame, least_sites: int = LEAST_SITES) -> DataFr
     return sketches.where(~near).select("line").unionByName(exact.select("line"))
 
 
+def _without_copies(found: DataFrame) -> DataFrame:
+    """Rows (doc, removed) of ``found``, but for documents that are copies as a whole.
+
+    ``found`` has the boilerplate lines of documents (doc, line, whole, n), with a
+    hash of all lines of the document and their number.
+    """
+    docs = found.groupBy("doc").agg(
+        F.collect_set("line").alias("removed"),
+        F.first("whole").alias("whole"),
+        F.first("n").alias("n"),
+        F.count("*").alias("times"),
+    )
+    docs = _stored(docs, "removed-lines")
+    copied = (
+        docs.where(F.size("removed") == F.col("n"))
+        .groupBy("whole", "n")
+        .agg(F.sum("times").alias("times"))
+        # a single line that is boilerplate is in other documents anyway
+        .where((F.col("n") == 1) | (F.col("times") > F.col("n")))
+    )
+    return docs.join(copied, "whole", "left_anti").select("doc", "removed")
+
+
 def remove_boilerplate(
     df: DataFrame,
     text: str = "text",
@@ -68,15 +91,24 @@ def remove_boilerplate(
     Lines are compared without surrounding spaces; blank ones always stay.  Rows
     without a site count as one site together.  All rows stay, also those with
     null or empty texts, which have no lines.  Rows that share a key are each
-    judged by their own lines.  Columns named ``n_lines`` and ``n_removed`` are
+    judged by their own lines.  A document with nothing but boilerplate stays as
+    it is if others have exactly the same lines, or if it is a single line, and
+    becomes empty otherwise.  Columns named ``n_lines`` and ``n_removed`` are
     replaced.
     """
+    doc = F.xxhash64(F.col(key), F.col(text))
+    filled = F.filter(F.split(F.col(text), "\n"), lambda line: F.trim(line) != "")
     lines = df.select(
-        F.xxhash64(F.col(key)).alias("doc"),
+        doc.alias("doc"),
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
-        F.explode(F.split(F.col(text), "\n")).alias("line"),
-    ).where(F.trim("line") != "")
-    lines = lines.withColumn("line", _hash(F.col("line")))
+        F.array_sort(F.array_distinct(F.transform(filled, _hash))).alias("all"),
+    ).select(
+        "doc",
+        "site",
+        F.xxhash64("all").alias("whole"),
+        F.size("all").alias("n"),
+        F.explode("all").alias("line"),
+    )
     frequent = (
         lines.groupBy("line")
         .agg(F.count("*").alias("n"), F.min("site").alias("a"), F.max("site").alias("z"))
@@ -85,31 +117,20 @@ def remove_boilerplate(
     )
     held = _stored(lines.join(_stored(frequent, "frequent-lines"), "line", "left_semi"), "held-lines")
     spread = boilerplate_lines(held.select("line", "site"), least_sites)
-    removed = (
-        held.select("doc", "line")
-        .join(_stored(spread, "boilerplate-lines"), "line", "left_semi")
-        .groupBy("doc")
-        .agg(F.collect_set("line").alias("_removed"))
-    )
-    joined = df.withColumn("_doc", F.xxhash64(F.col(key))).join(
-        removed.withColumnRenamed("doc", "_doc"), "_doc", "left"
-    )
+    found = held.join(_stored(spread, "boilerplate-lines"), "line", "left_semi")
+    removed = _without_copies(found).toDF("_doc", "_removed")
+    joined = df.withColumn("_doc", doc).join(removed, "_doc", "left")
     parts = F.split(F.col(text), "\n")
     kept = F.filter(
         parts, lambda line: ~F.array_contains("_removed", _hash(line)) | (F.trim(line) == "")
     )
     split = joined.withColumn("_kept", F.when(F.col("_removed").isNotNull(), kept))
-    rest = F.array_join("_kept", "\n")
-    partly = F.col("_kept").isNotNull() & (
-        F.length(rest) >= (1 - MOST_REMOVED) * F.length(F.col(text))
-    )
+    cleaned = F.col("_kept").isNotNull()
+    rest = F.when(cleaned, F.array_join("_kept", "\n")).otherwise(F.col(text))
     n_lines = F.when(F.coalesce(F.col(text), F.lit("")) == "", 0).otherwise(F.size(parts))
     columns = [c for c in df.columns if c.lower() not in ("n_lines", "n_removed")]
     return split.select(
-        *[
-            F.when(partly, rest).otherwise(F.col(text)).alias(c) if c == text else F.col(quoted(c))
-            for c in columns
-        ],
+        *[rest.alias(c) if c == text else F.col(quoted(c)) for c in columns],
         n_lines.cast("long").alias("n_lines"),
-        F.when(partly, F.size(parts) - F.size("_kept")).otherwise(0).cast("long").alias("n_removed"),
+        F.when(cleaned, F.size(parts) - F.size("_kept")).otherwise(0).cast("long").alias("n_removed"),
     )

@@ -156,6 +156,20 @@ def test_boilerplate_lines(spark):
     assert got[100].text == f"{body}\ntwo sites"
 
 
+def test_boilerplate_over_half_of_a_text(spark):
+    passage = "\n".join(f"line {i} of a long passage that many sites have" for i in range(5))
+    rows = [(i, f"{passage}\nown {i}", f"s{i}") for i in range(12)]
+    article = "an article\nthat was copied\nas a whole"
+    rows += [(20 + i, article, f"s{i}") for i in range(12)]
+    rows += [(40, f"{passage}\nas a whole", "s1"), (41, "own", "s1"), (None, f"{passage}\nmine", "s2")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in line_dedup.remove_boilerplate(df).collect()}
+    assert (got[3].text, got[3].n_lines, got[3].n_removed) == ("own 3", 6, 5)
+    assert (got[25].text, got[25].n_removed) == (article, 0)
+    assert (got[40].text, got[40].n_removed) == ("", 6)
+    assert got[41].text == "own" and got[None].text == "mine"
+
+
 def test_language_of_texts(spark):
     rng = np.random.default_rng(0)
     def make(prefix):
