@@ -183,6 +183,22 @@ def test_language_of_texts(spark):
     assert [r.reliable for r in got] == [True, True, False, False, False]
 
 
+def test_unknown_language_is_rejected(spark):
+    """Made-up languages that have a tenth of their words in common."""
+    rng = np.random.default_rng(6)
+
+    def make(prefix):
+        own, common = words(rng, 180, prefix), words(rng, 20, "all")
+        return " ".join(rng.permutation(own + common))
+
+    known = [(i, make(p), p) for i in range(60) for p in ("ab", "cd", "ef")]
+    learnt = languages.learn_languages(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    texts = [make(p) for p in ("ab", "cd", "ef", "gh") for _ in range(25)]
+    got = languages.identify_language(frame(spark, texts), learnt).orderBy("doc_id").collect()
+    assert sum(r.reliable for r in got[:75]) >= 73
+    assert sum(r.reliable for r in got[75:]) <= 2
+
+
 def test_licenses(spark):
     texts = [
         "Some text. Released under the MIT License. ALL RIGHTS RESERVED",
