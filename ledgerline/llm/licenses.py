@@ -4,13 +4,22 @@ Templates are indexed by winnowed fingerprints: of each few neighbouring
 shingles only the one with the smallest hash.  A text that has an indexed shingle
 is aligned with the template in a narrow band around the place where it would
 have to lie, so that changed, missing and extra words are allowed for.
+
+Whole licenses are too long for that, and words that were put in shift their later
+parts.  All their shingles are indexed, and the longest chain of shingles that are
+in the same order in both texts tells how much of the license is there.
+
+Licenses share passages.  Where matches overlap, the fullest one counts, so the
+words that only one version has decide.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections import defaultdict
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from importlib import resources
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +30,26 @@ SHINGLE = 3
 NEIGHBOURS = 4
 BAND = 6
 LEAST_COVERAGE = 0.8
+#: Templates of more words are matched by chains of shingles.
+LONG = 60
+#: Part of a long template's shingles that a text needs to have for a closer look.
+#: A changed word takes three shingles away, so few are left at the least coverage.
+LEAST_SHINGLES = 0.25
+
+
+def _gnu_notices(work: str, name: str, version: str) -> list[str]:
+    """The standard notice of a GNU license: its first sentence, and all of it."""
+    first = f"""This {work} is free software: you can redistribute it and/or modify it under the terms of the
+        GNU {name} Public License as published by the Free Software Foundation, either version {version} of
+        the License, or (at your option) any later version"""
+    return [
+        first,
+        f"""{first}. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY
+        WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR
+        PURPOSE. See the GNU {name} Public License for more details. You should have received a copy of
+        the GNU {name} Public License along with this {work}""",
+    ]
+
 
 #: Notices by SPDX identifier, as their licenses word them.
 TEMPLATES = {
@@ -49,11 +78,16 @@ TEMPLATES = {
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the
-        GNU General Public License as published by the Free Software Foundation, either version 3 of
-        the License, or (at your option) any later version""",
+        *_gnu_notices("program", "General", "3"),
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2"],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2",
+        *_gnu_notices("program", "General", "2"),
+    ],
+    "LGPL-2.0": _gnu_notices("library", "Library General", "2"),
+    "LGPL-2.1": _gnu_notices("library", "Lesser General", "2.1"),
+    "LGPL-3.0": _gnu_notices("library", "Lesser General", "3"),
+    "AGPL-3.0": _gnu_notices("program", "Affero General", "3"),
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
@@ -65,6 +99,14 @@ TEMPLATES = {
 _WORD = re.compile(r"\w+")
 
 
+def known_templates() -> dict[str, list[str]]:
+    """The notices and the whole texts of licenses."""
+    known = {name: list(texts) for name, texts in TEMPLATES.items()}
+    for file in resources.files("ledgerline.llm").joinpath("license_texts").iterdir():
+        known.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text(encoding="utf-8"))
+    return known
+
+
 class TemplateIndex:
     """Places of the winnowed shingles of all templates."""
 
@@ -73,23 +115,30 @@ class TemplateIndex:
             (name, _WORD.findall(text.lower())) for name, texts in templates.items() for text in texts
         ]
         self.places: dict[tuple, list[tuple[int, int]]] = defaultdict(list)
+        self.long_places: dict[tuple, list[tuple[int, int]]] = defaultdict(list)
         for t, (_, words) in enumerate(self.templates):
             grams = list(zip(*(words[i:] for i in range(SHINGLE))))
             if not grams:
                 raise ValueError(f"a template needs {SHINGLE} words: {' '.join(words)}")
+            if len(words) > LONG:
+                for i, gram in enumerate(grams):
+                    self.long_places[gram].append((t, i))
+                continue
             hashes = [(zlib.crc32(" ".join(g).encode()), i) for i, g in enumerate(grams)]
             for i in {min(hashes[i : i + NEIGHBOURS])[1] for i in range(max(1, len(grams) - NEIGHBOURS + 1))}:
                 self.places[grams[i]].append((t, i))
         self.keys = frozenset(self.places)
+        self.long_keys = frozenset(self.long_places)
 
     def find(self, text: str) -> list[dict]:
         """Matches that don't overlap, in text order; of overlapping ones the fullest."""
         low = text.lower()
         words = _WORD.findall(low)
         grams = list(zip(*(words[i:] for i in range(SHINGLE))))
-        if self.keys.isdisjoint(grams):
+        found = self._find_long(grams)
+        if not found and self.keys.isdisjoint(grams):
             return []
-        tried, found = set(), []
+        tried = set()
         for p, gram in enumerate(grams):
             for t, q in self.places[gram] if gram in self.keys else ():
                 # shingles a few words apart lead to the same band
@@ -117,6 +166,61 @@ class TemplateIndex:
         ]
 
 
+    def _find_long(self, grams: list[tuple]) -> list[tuple]:
+        """Matches of long templates, also those that overlap."""
+        if self.long_keys.isdisjoint(grams):
+            return []
+        hits: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for p, gram in enumerate(grams):
+            if gram in self.long_keys:
+                for t, q in self.long_places[gram]:
+                    hits[t].append((p, q))
+        found = []
+        for t, places in hits.items():
+            name, template = self.templates[t]
+            least, width = LEAST_SHINGLES * len(template), len(template) // 4
+            while len(places) >= least:
+                # a copy's shingles are shifted by about the same number of words
+                shifts = Counter((p - q) // width for p, q in places)
+                at = max(shifts, key=lambda s: (shifts[s] + shifts[s + 1], -s))
+                near = [(p, q) for p, q in places if 0 <= (p - q) // width - at <= 1]
+                if len(near) < least:
+                    break
+                matched, start, end = chain(near)
+                if matched >= LEAST_COVERAGE * len(template):
+                    found.append((matched / len(template), matched, -start, name, start, end))
+                places = [(p, q) for p, q in places if not 0 <= (p - q) // width - at <= 1]
+        return found
+
+
+def chain(places: list[tuple[int, int]]) -> tuple[int, int, int]:
+    """The longest chain of shingles in the same order in a text and a template.
+
+    ``places`` are those of equal shingles in both.  Returns the number of the
+    template's words in the chain and its place in the text (start, end).
+    """
+    lowest: list[int] = []  # the template's place that ends a chain of each length
+    ends: list[int] = []
+    before = [-1] * len(places)
+    places = sorted(places, key=lambda x: (x[0], -x[1]))
+    last = 0
+    for i, (_, q) in enumerate(places):
+        at = bisect_left(lowest, q)
+        before[i] = ends[at - 1] if at else -1
+        if at == len(lowest):
+            lowest.append(q)
+            ends.append(i)
+            last = i
+        else:
+            lowest[at], ends[at] = q, i
+    end, covered = places[last][0] + SHINGLE, set()
+    while last >= 0:
+        start, q = places[last]
+        covered.update(range(q, q + SHINGLE))
+        last = before[last]
+    return len(covered), start, end
+
+
 def align(words: list[str], template: list[str], offset: int) -> tuple[int, int, int]:
     """Align the template with the words from ``offset`` on, shifted by up to ``BAND``.
 
@@ -152,7 +256,7 @@ def find_licenses(df: DataFrame, templates: dict[str, list[str]] | None = None,
     Null and empty texts have an empty array.  A column named ``licenses`` is
     replaced; all rows and all other columns stay.
     """
-    given = templates or TEMPLATES
+    given = templates or known_templates()
 
     def start():
         index = TemplateIndex(given)

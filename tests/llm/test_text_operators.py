@@ -211,6 +211,23 @@ def test_licenses(spark):
     assert texts[0][first.start : first.end] == "Released under the MIT License"
 
 
+def test_whole_licenses_and_their_versions():
+    known = licenses.known_templates()
+    index = licenses.TemplateIndex(known)
+
+    def found(text):
+        return [(m["license"], m["start"], m["end"]) for m in index.find(text)]
+
+    for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0"):
+        text = known[name][-1].strip(" .!>\n")
+        assert found(f"Some words before. {text}. And after.") == [(name, 19, 19 + len(text))]
+    for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"):
+        for notice in licenses.TEMPLATES[name]:
+            assert found(notice) == [(name, 0, len(notice))]
+    owned = known["BSD-3-Clause"][-1].replace("the copyright holder", "the Institute of Long Names and Other Things")
+    assert [m[0] for m in found(f"{owned} x {owned}")] == ["BSD-3-Clause"] * 2
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>T</title><script>var t='</p>'</script></head><body><nav><p>menu</p></nav>"
