@@ -43,9 +43,17 @@ def lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    groups = jaccard_join.group_similar(docs, shingle=COPY_WORDS, percent=COPY_PERCENT)
-    copies = groups.where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # rows without an id go by their text, with keys that are larger than usual ids
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62)
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), by_text))
+    groups = jaccard_join.group_similar(keyed, "_key", shingle=COPY_WORDS, percent=COPY_PERCENT)
+    copies = groups.where("component_id != _key").select("_key")
+    kept = keyed.join(copies, "_key", "left_anti")
+    repeated = keyed.groupBy("_key").count().where("count > 1").select("_key")
+    if not repeated.isEmpty():
+        one_each = kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+        kept = kept.join(repeated, "_key", "left_anti").unionByName(one_each)
+    return kept.select(docs.columns)
 
 
 def benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

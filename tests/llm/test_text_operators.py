@@ -70,6 +70,13 @@ def test_corpus_keeps_one_of_near_copies(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.near_copies(spark, docs, "").collect()) == [0, 2]
 
 
+def test_corpus_keeps_one_row_of_shared_and_missing_ids(spark):
+    a, b, c, d = (" ".join(words(np.random.default_rng(i), 30)) for i in range(4))
+    rows = [(1, a), (1, a), (2, a), (3, b), (None, b), (None, c), (None, c), (None, d)]
+    kept = corpus_pipeline.near_copies(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (3, b), (0, c), (0, d)])
+
+
 def test_large_group_of_near_copies(spark):
     """More sets than a short list holds, chained by single edits."""
     rng = np.random.default_rng(5)
