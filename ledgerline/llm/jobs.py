@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,18 @@ from ledgerline.llm import (
     byte_bpe,
     decontamination,
     fingerprints,
+    fragment_bpe,
     jaccard_join,
     languages,
     licenses,
     line_dedup,
     page_text,
+    ranked_search,
     secret_scan,
     toxicity,
+    vector_codes,
 )
+from ledgerline.session import work_dir
 from ledgerline.sources.tables import read_table
 
 
@@ -128,3 +133,40 @@ def boilerplate_free(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's group of near copies."""
     return jaccard_join.group_similar(read_table(spark, source_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents that rank highest for each benchmark item."""
+    index = ranked_search.build_index(read_table(spark, source_dir, "documents"))
+    return ranked_search.search(index, read_table(spark, source_dir, "benchmark"))
+
+
+def fragment_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's ids by the tokenizer file and the text they decode to, as digests."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return fragment_bpe.encode_texts(docs, tokenizer).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector's code and error, the error of all vectors with its label, and the codebooks."""
+    vectors = read_table(spark, source_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = vector_codes.learn_codebooks(vectors)
+    folder = work_dir(spark, "vector-codes")
+    vector_codes.encode_vectors(vectors, books).drop("embedding").write.parquet(folder)
+    coded = spark.read.parquet(folder)
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digits = ",".join(map(str, books.reshape(-1).tolist())).encode()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same")), "left").select(
+        "vec_id",
+        "code",
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(digits).hexdigest()).alias("codebooks_sha256"),
+    )

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 #: Rows handled at a time, so that a batch of very long texts stays small.
 ROWS_AT_ONCE = 500
+#: Bytes of text handled at a time, where results are as long as the texts.
+BYTES_AT_ONCE = 2_000_000
 
 
 def column_function(returns: str, start: Callable[[], Callable]) -> Callable[..., Column]:
@@ -49,6 +53,45 @@ def column_function(returns: str, start: Callable[[], Callable]) -> Callable[...
     return call
 
 
+def small_batches(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with few rows and a bounded length of texts, one text at least."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(batch):
+        before = ends[at - 1] if at else 0
+        fit = int(np.searchsorted(ends, before + BYTES_AT_ONCE, "right"))
+        end = min(max(fit, at + 1), at + ROWS_AT_ONCE)
+        yield batch.slice(at, end - at)
+        at = end
+
+
+def add_fields(
+    df: DataFrame, text: str, fields: str, start: Callable[[], Callable]
+) -> DataFrame:
+    """Add ``fields`` (as DDL), which Python makes of each row's ``text``.
+
+    ``start`` runs once in every task and returns the function to apply, which
+    gives a dict.  Results leave the task in small batches, so that it never
+    holds those of many long texts.  Columns of the same names are replaced.
+    """
+    new = StructType.fromDDL(fields)
+    kind = to_arrow_type(new)
+    names = {f.name.lower() for f in new}
+    kept = [i for i, c in enumerate(df.columns) if c.lower() not in names]
+    schema = StructType([df.schema[i] for i in kept] + new.fields)
+    source = df.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        apply = start()
+        for batch in batches:
+            for part in small_batches(batch, source):
+                made = pa.array(map(apply, part.column(source).to_pylist()), type=kind)
+                columns = [part.column(i) for i in kept] + made.flatten()
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return df.mapInArrow(run, schema)
+
+
 def with_fields(df: DataFrame, value: Column, names: list[str]) -> DataFrame:
     """Add the fields of a struct column; columns of the same names are replaced."""
     held = "_fields"
