@@ -18,7 +18,6 @@ batches gives exactly what loading them one after another would give:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -210,11 +209,13 @@ def new_members(
 # -------------------------------------------------------------- deduplication
 
 
-def dedupe(rows: DataFrame, per_batch: Column | None = None) -> DataFrame:
+def dedupe(
+    rows: DataFrame, per_batch: Column | None = None, latest: bool = False
+) -> DataFrame:
     """Keep one version per (fact, id[, batch]).
 
-    The earliest ``extract_date`` wins; among its rows the greatest by
-    ``VERSION_ORDER`` with nulls lowest.  It is one ``max`` over a struct, a
+    The earliest ``extract_date`` wins, or with ``latest`` the latest; among its
+    rows the greatest by ``VERSION_ORDER`` with nulls lowest.  It is one ``max`` over a struct, a
     partial aggregate, so repeated ids shrink before the shuffle.
     """
     keys = ["fact", "id"]
@@ -223,10 +224,11 @@ def dedupe(rows: DataFrame, per_batch: Column | None = None) -> DataFrame:
         staged = rows.withColumn("batch", per_batch)
         keys.append("batch")
     extra = [c for c in staged.columns if c not in FACT_ROW_COLUMNS and c != "batch"]
+    day = F.unix_date("extract_date")
     best = staged.groupBy(*keys).agg(
         F.max(
             F.struct(
-                (-F.unix_date("extract_date")).alias("_first"),
+                (day if latest else -day).alias("_first"),
                 *VERSION_ORDER,
                 "extract_date",
                 *extra,
@@ -394,10 +396,10 @@ def attach_lookups(
     return out
 
 
-def fact_table(loaded: DataFrame, fact: Fact) -> DataFrame:
-    """Project to the fact's table schema."""
+def fact_table(loaded: DataFrame, fact: Fact, *extra: Column) -> DataFrame:
+    """Project to the fact's table schema and ``extra`` columns."""
     return loaded.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in fact.schema.fields]
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in fact.schema.fields], *extra
     )
 
 
@@ -531,10 +533,6 @@ def conform_fact_columns(extracts: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def unique_users(members: DataFrame) -> DataFrame:
-    return members.select("user_id", "user_sk", "first_batch")
-
-
 def extract_batch(daily: bool) -> Column:
     return F.col("extract_date") if daily else full_load_batch()
 
@@ -542,13 +540,3 @@ def extract_batch(daily: bool) -> Column:
 def fact_extract(extracts: dict[str, DataFrame], fact: str) -> DataFrame:
     table = "account_events" if fact == "events" else fact
     return fact_rows(extracts[table], fact)
-
-
-def logins(events: DataFrame) -> DataFrame:
-    return events.where(F.col("event_name").isin(*LOGIN_EVENTS))
-
-
-def as_list(values: Sequence[str] | str | None) -> list[str]:
-    if values is None:
-        return []
-    return [values] if isinstance(values, str) else list(values)

@@ -209,3 +209,21 @@ def write_spread_lake_by_minute(
     again = obs.join(busiest.select("m"), minute == F.col("m"), "left_semi")
     spread_lake.write_spread_lake_by_minute(again, lake_dir)
     return spread_lake.read_lake(spark, lake_dir, minute=True)
+
+
+def compact_spread_lake(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Store all observations in ten-minute files, then merge those of each folder.
+
+    Returns each folder's observations and its numbers of files before and after.
+    """
+    lake_dir = lake_dir or work_dir(spark, "spread-lake")
+    spread_lake.write_ten_minute_files(observations(spark, source_dir), lake_dir)
+    before = _stored(spread_lake.lake_files(spark, lake_dir), "lake-files").drop("rows")
+    spread_lake.compact_lake(spark, lake_dir)
+    after = spread_lake.lake_files(spark, lake_dir).withColumnRenamed("files", "files_after")
+    folders = list(spread_lake.LAKE_PARTITIONS)
+    return before.withColumnRenamed("files", "files_before").join(after, folders).select(
+        *folders, "rows", "files_before", "files_after"
+    )

@@ -4,14 +4,15 @@ Each ``sql/<query>.sql`` file states a query's result over the landed tables
 (registered as views under their table names).  Warehouse questions share
 ``sql/star.sql``, a chain of common table expressions that restates the full
 star load, and market questions share ``sql/snapshots.sql``, which restates
-snapshot decoding; such files hold only the final ``SELECT`` and are appended
-to their base.
+snapshot decoding.  ``sql/daily_loads.sql`` restates loads day by day.  Files that
+name such a base hold only what follows it, which may start with further tables.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+BASES = ("star.sql", "snapshots.sql", "daily_loads.sql")
 _SQL = resources.files("ledgerline.plans") / "sql"
 
 
@@ -22,14 +23,20 @@ def _read(name: str) -> str:
 def reference_sql() -> dict[str, str]:
     """Query name to complete DuckDB SQL."""
     out: dict[str, str] = {}
-    bases = {"-- over star": "star.sql", "-- over snapshots": "snapshots.sql"}
+    star, snapshots = _read("star.sql").rstrip(), _read("snapshots.sql").rstrip()
+    bases = {
+        "-- over star and snapshots": star + ",\n" + snapshots.split("WITH\n", 1)[1],
+        "-- over star": star,
+        "-- over snapshots": snapshots,
+        "-- over daily loads": _read("daily_loads.sql").rstrip(),
+    }
     for entry in sorted(_SQL.iterdir(), key=lambda p: p.name):
-        if not entry.name.endswith(".sql") or entry.name in bases.values():
+        if not entry.name.endswith(".sql") or entry.name in BASES:
             continue
         text = entry.read_text()
         name = entry.name[: -len(".sql")]
-        for marker, base in bases.items():
-            if text.lstrip().startswith(marker):
-                text = _read(base).rstrip() + "\n" + text
+        base = bases.get(text.split("\n", 1)[0].strip())
+        if base is not None:
+            text = base + "\n" + text
         out[name] = text
     return out

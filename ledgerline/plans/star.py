@@ -9,14 +9,20 @@ that are already on disk and the planner sees their real size.
 are never added again and earlier keys never change.  With ``daily=True`` every
 ``extract_date`` is one delivery, processed as if the days were loaded one
 after another in date order.
+
+Every member and fact row keeps in ``create_at`` when the load that added it ran.
+Later loads have later times, so that :func:`changes_since` gives every row once to
+whoever asks each time for what came after the latest time seen.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +30,7 @@ from ledgerline import schemas
 from ledgerline.functions.layout import clustered_for_write
 from ledgerline.operators import warehouse as W
 from ledgerline.session import use_utc, work_dir
+from ledgerline.sources.replacing import exists, finish_replacements, read_partitions
 from ledgerline.sources.tables import read_table, table_path
 
 EXTRACTS = ("accounts", "deposits", "withdrawals", "account_events")
@@ -40,6 +47,8 @@ DIM_SCHEMAS = {
     "users": schemas.DIM_USERS,
 }
 BATCH_FIELD = T.StructField("loaded_batch", T.DateType())
+LOAD_TIME = T.StructField("create_at", T.TimestampType())
+LOADS = "_loads"
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -69,24 +78,24 @@ class Star:
         return os.path.join(self.path, table)
 
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._path(table))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
+        return exists(self.spark, self._path(table))
 
-    def dimension_table(self, dimension: str, with_batch: bool = False) -> DataFrame | None:
+    def dimension_table(
+        self, dimension: str, with_batch: bool = False, with_time: bool = False
+    ) -> DataFrame | None:
         dim = W.DIMENSIONS[dimension]
         if not self.exists(dim.table):
             return None
-        schema = T.StructType(DIM_SCHEMAS[dimension].fields + [BATCH_FIELD])
-        df = self.spark.read.schema(schema).parquet(self._path(dim.table))
-        return df if with_batch else df.select(dim.key, dim.name)
+        extra = [BATCH_FIELD] * with_batch + [LOAD_TIME] * with_time
+        schema = T.StructType(DIM_SCHEMAS[dimension].fields + extra)
+        return self.spark.read.schema(schema).parquet(self._path(dim.table))
 
-    def fact_table(self, fact: str) -> DataFrame | None:
+    def fact_table(self, fact: str, with_time: bool = False) -> DataFrame | None:
         f = W.FACTS[fact]
         if not self.exists(f.table):
             return None
-        return self.spark.read.schema(f.schema).parquet(self._path(f.table))
+        schema = T.StructType(f.schema.fields + [LOAD_TIME] * with_time)
+        return read_partitions(self.spark, self._path(f.table), schema, ["event_date"])
 
     def rejects(self) -> DataFrame:
         schema = T.StructType(
@@ -95,9 +104,8 @@ class Star:
         )
         if not self.exists("rejects"):
             return self.spark.createDataFrame([], schemas.REJECTS)
-        return self.spark.read.schema(schema).parquet(self._path("rejects")).select(
-            *schemas.REJECTS.fieldNames()
-        )
+        rows = read_partitions(self.spark, self._path("rejects"), schema, ["fact"])
+        return rows.select(*schemas.REJECTS.fieldNames())
 
     def table(self, name: str) -> DataFrame:
         for d in DIMENSION_ORDER:
@@ -110,11 +118,65 @@ class Star:
                 return df if df is not None else self.spark.createDataFrame([], W.FACTS[f].schema)
         raise KeyError(name)
 
+    def finish_changes(self) -> None:
+        """End what a stopped job left half written; every job that writes starts with this."""
+        for fact in W.FACTS.values():
+            schema = T.StructType([*fact.schema.fields, LOAD_TIME])
+            finish_replacements(self.spark, self._path(fact.table), schema, ["event_date"], ["event_timestamp"])
+        finish_replacements(self.spark, self._path("rejects"), schemas.REJECTS, ["fact"])
+
+    def latest_load(self) -> dt.datetime | None:
+        """Time of the latest load, also of one that didn't end."""
+        if not self.exists(LOADS):
+            return None
+        loads = self.spark.read.schema(T.StructType([LOAD_TIME])).parquet(self._path(LOADS))
+        # as a number, since Python would turn a timestamp into local time
+        micros = loads.agg(F.unix_micros(F.max("create_at"))).first()[0]
+        return None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
+
+    def start_load(self, latest: dt.datetime) -> None:
+        self.spark.range(1).select(instant(latest).alias("create_at")).write.mode("append").parquet(
+            self._path(LOADS)
+        )
+
     def dims(self) -> dict[str, DataFrame]:
         return {d: self.table(W.DIMENSIONS[d].table) for d in DIMENSION_ORDER}
 
 
-def _max_key(df: DataFrame | None, key: str) -> int:
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def instant(time: dt.datetime) -> Column:
+    """A point in time as a literal; times without a zone are UTC."""
+    if time.tzinfo is None:
+        time = time.replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit((time - EPOCH) // dt.timedelta(microseconds=1)))
+
+
+def load_times(
+    star: Star, extracts: dict[str, DataFrame], daily: bool, load_time: dt.datetime | None
+) -> Column:
+    """``create_at`` for rows of a load, from their ``batch``; later than all loads before.
+
+    A daily load runs at the start of its delivery day unless ``load_time`` says
+    otherwise, other loads run now.
+    """
+    before = star.latest_load()
+    floor = None if before is None else before + dt.timedelta(microseconds=1)
+    if daily and load_time is None:
+        days = [df.agg(F.max("extract_date").alias("d")) for df in extracts.values()]
+        newest = reduce(DataFrame.unionByName, days).agg(F.max("d")).first()[0]
+        latest = dt.datetime.combine(newest or EPOCH.date(), dt.time(), dt.timezone.utc)
+        times = F.col("batch").cast("timestamp")
+    else:
+        latest = load_time or dt.datetime.now(dt.timezone.utc)
+        latest = latest if latest.tzinfo else latest.replace(tzinfo=dt.timezone.utc)
+        times = instant(latest)
+    star.start_load(latest if floor is None else max(latest, floor))
+    return times if floor is None else F.greatest(times, instant(floor))
+
+
+def max_key(df: DataFrame | None, key: str) -> int:
     if df is None:
         return 0
     value = df.agg(F.max(key)).first()[0]
@@ -127,6 +189,7 @@ def load_extracts(
     star_dir: str,
     daily: bool = False,
     on_invalid: str = "reject",
+    load_time: dt.datetime | None = None,
 ) -> DataFrame:
     """Load extracts into the star at ``star_dir``; return what was added.
 
@@ -138,16 +201,19 @@ def load_extracts(
         raise ValueError("on_invalid must be 'reject' or 'raise'")
     use_utc(spark)
     star = Star(spark, star_dir)
+    star.finish_changes()
     batch = W.extract_batch(daily)
+    create_at = load_times(star, extracts, daily, load_time).alias("create_at")
     reports: list[DataFrame] = []
 
     for name in DIMENSION_ORDER:
         dim = W.DIMENSIONS[name]
         existing = star.dimension_table(name)
-        start = _max_key(existing, dim.key)
+        start = max_key(existing, dim.key)
         members = W.new_members(
             W.dimension_values(extracts, name), dim, batch, existing=existing, start=start
-        ).withColumnRenamed("first_batch", "loaded_batch")
+        ).withColumnRenamed("first_batch", "batch").select("*", create_at)
+        members = members.withColumnRenamed("batch", "loaded_batch")
         members.write.mode("append").parquet(star._path(dim.table))
         written = star.dimension_table(name, with_batch=True)
         reports.append(
@@ -196,10 +262,10 @@ def load_extracts(
         fact = W.FACTS[fact_name]
         loaded, rejected = staged[fact_name]
         existing = star.fact_table(fact_name)
-        numbered = W.number_fact(W.conform(loaded, fact), fact, _max_key(existing, fact.key))
+        numbered = W.number_fact(W.conform(loaded, fact), fact, max_key(existing, fact.key))
         rows = W.attach_lookups(numbered, fact, dims)
         (
-            clustered_for_write(W.fact_table(rows, fact), ["event_date"], ["event_timestamp"])
+            clustered_for_write(W.fact_table(rows, fact, create_at), ["event_date"], ["event_timestamp"])
             .write.mode("append")
             .partitionBy("event_date")
             .parquet(star._path(fact.table))
@@ -238,6 +304,36 @@ def _remove(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def changes_since(star: Star, since: dt.datetime | None = None) -> DataFrame:
+    """Members and facts that loads after ``since`` added, by table, key and source value.
+
+    Without ``since``, all of them.  Parquet's statistics let the scan skip what
+    earlier loads wrote.
+    """
+    parts = []
+    for names, specs, read in (
+        (DIMENSION_ORDER, W.DIMENSIONS, star.dimension_table),
+        (FACT_ORDER, W.FACTS, star.fact_table),
+    ):
+        for name in names:
+            rows = read(name, with_time=True)
+            if rows is None:
+                continue
+            spec = specs[name]
+            value = getattr(spec, "name") if specs is W.DIMENSIONS else "id"
+            if since is not None:
+                rows = rows.where(F.col("create_at") > instant(since))
+            parts.append(
+                rows.select(
+                    F.lit(spec.table).alias("table_name"),
+                    F.col(spec.key).alias("row_sk"),
+                    F.col(value).cast("string").alias("source_value"),
+                    "create_at",
+                )
+            )
+    return reduce(DataFrame.unionByName, parts)
+
+
 _LOADED: dict[tuple, str] = {}
 
 
@@ -248,23 +344,24 @@ def _state(spark: SparkSession, path: str) -> tuple[int, int]:
     return fs.getContentSummary(p).getLength(), fs.getFileStatus(p).getModificationTime()
 
 
-def star_for(spark: SparkSession, source_dir: str) -> Star:
+def star_for(spark: SparkSession, source_dir: str, daily: bool = False) -> Star:
     """The star at ``source_dir``, or one loaded in one pass from the extracts there.
 
     A folder that loads have written a star to is used as it is.  Otherwise
     queries share one load per Spark application until an extract changes; the
-    tables live in a fresh folder under the session's checkpoint root.
+    tables live in a fresh folder under the session's checkpoint root.  With
+    ``daily``, that load processes the deliveries day by day.
     """
     use_utc(spark)
     given = Star(spark, source_dir)
     if given.exists(STAR_TABLES[0]):
         return given
     extracts = tuple(_state(spark, table_path(source_dir, name)) for name in EXTRACTS)
-    key = (spark.sparkContext.applicationId, source_dir, extracts)
+    key = (spark.sparkContext.applicationId, source_dir, extracts, daily)
     path = _LOADED.get(key)
     if path is None:
         path = work_dir(spark, "star")
-        report = load_extracts(spark, read_extracts(spark, source_dir), path)
+        report = load_extracts(spark, read_extracts(spark, source_dir), path, daily=daily)
         report.count()
         _LOADED[key] = path
     return Star(spark, path)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import file_jobs, lake_jobs, market_jobs, warehouse_jobs
+from ledgerline.plans import corrections, file_jobs, lake_jobs, market_jobs, user_jobs, warehouse_jobs
 from ledgerline.plans.reference_sql import reference_sql
 from tests.conftest import canonical_rows, duck_rows, sf_dir
 
 TABLES = ["book_snapshots", "lake_lines", "accounts", "deposits", "withdrawals", "account_events"]
-MODULES = (warehouse_jobs, market_jobs, lake_jobs, file_jobs)
+MODULES = (warehouse_jobs, market_jobs, lake_jobs, file_jobs, user_jobs, corrections)
 SQL = reference_sql()
 
 
