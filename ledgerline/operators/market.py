@@ -321,6 +321,41 @@ def one_observation_per_second(observations: DataFrame) -> DataFrame:
     )
 
 
+def fill_missing_seconds(per_second: DataFrame) -> DataFrame:
+    """One row for every second of a book, from :func:`one_observation_per_second` rows.
+
+    Seconds without an observation repeat the book's last one and have ``filled``
+    set, however long the hole.  Each observation learns when the next one comes,
+    from its own hour or, for the last of an hour, from the next hour that has any.
+    It then gives its rows hour by hour, so that neither a busy book nor a long
+    hole ends up in one array or one ordered group.
+    """
+    second = F.col("second")
+    rows = per_second.withColumn("_hour", F.date_trunc("hour", second))
+    by_hour = Window.partitionBy("book").orderBy("_hour")
+    hours = rows.groupBy("book", "_hour").agg(F.min("second").alias("_first"))
+    following = hours.select("book", "_hour", F.lead("_first").over(by_hour).alias("_following"))
+    inside = Window.partitionBy("book", "_hour").orderBy("second")
+    one_second, one_hour = F.expr("INTERVAL 1 SECOND"), F.expr("INTERVAL 1 HOUR")
+    last = F.coalesce(F.lead("second").over(inside), "_following") - one_second
+    until = rows.join(following, ["book", "_hour"]).withColumn("_last", F.coalesce(last, second))
+    by_part = until.withColumn(
+        "_part", F.explode(F.sequence("_hour", F.date_trunc("hour", "_last"), one_hour))
+    )
+    start = F.greatest(second, "_part")
+    end = F.least("_last", F.col("_part") + one_hour - one_second)
+    return by_part.withColumn("_second", F.explode(F.sequence(start, end, one_second))).select(
+        "book",
+        F.col("_second").alias("second"),
+        "snapshot_id",
+        "orderbook_timestamp",
+        "bid",
+        "ask",
+        "spread",
+        (F.col("_second") != second).alias("filled"),
+    )
+
+
 def rolling_spread_mean(
     observations: DataFrame, seconds: int = 60, bucket_seconds: int = 600
 ) -> DataFrame:

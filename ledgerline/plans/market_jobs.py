@@ -92,6 +92,11 @@ def one_observation_per_second(spark: SparkSession, source_dir: str) -> DataFram
     return ops.one_observation_per_second(observations(spark, source_dir))
 
 
+def fill_missing_seconds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per book and second; holes carry the last observation on."""
+    return ops.fill_missing_seconds(_stored(one_observation_per_second(spark, source_dir), "seconds"))
+
+
 def rolling_spread_mean(spark: SparkSession, source_dir: str, seconds: int = 60) -> DataFrame:
     """Trailing mean spread of the book over ``seconds`` for each observation."""
     return ops.rolling_spread_mean(observations(spark, source_dir), seconds)

@@ -8,6 +8,8 @@ timestamps as UTC with microseconds and offset.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,20 +44,36 @@ DEPOSIT_FILE = T.StructType(
 )
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """Files of a folder, together where their header lines are equal."""
+    lines = spark.read.text(path).select(
+        "value",
+        F.monotonically_increasing_id().alias("at"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+    )
+    headers = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    return [row.files for row in headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()]
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType = DEPOSIT_FILE) -> DataFrame:
     """Read headered CSV into ``schema`` by column name, whatever the order.
 
-    Unknown columns are ignored; empty fields and values that do not convert
-    become null.
+    Each file of a folder is read by its own header.  Unknown columns are ignored;
+    missing ones, empty fields and values that do not convert become null.
     """
-    text = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    cols = []
-    for f in schema.fields:
-        if f.name in text.columns:
-            cols.append(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return text.select(*cols)
+    parts = []
+    for files in _files_by_header(spark, path):
+        text = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(files)
+        parts.append(
+            text.select(
+                *[
+                    (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in text.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+                    for f in schema.fields
+                ]
+            )
+        )
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 def formatted(df: DataFrame) -> DataFrame:
@@ -79,19 +97,26 @@ def write_formatted_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with headered CSV: 18-decimal amounts, UTC microsecond times.
 
     Nulls are empty fields; there is no index column.  Every part file starts
-    with the header line.  Lines are written as text, since a CSV writer trims
+    with the header line, and a table without rows gives one file with nothing
+    else.  Values with a comma, quote or line break are quoted; in these, quotes
+    and backslashes get a backslash before them, as Spark's reader expects.  Lines are written as text, since a CSV writer trims
     values and leaves out rows whose only field is empty.
     """
     fields = []
     for name in df.columns:
         value = F.coalesce(F.col(f"`{name}`"), F.lit(""))
-        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('\\"')), F.lit('"'))
+        escaped = F.replace(F.replace(value, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
+        quoted = F.concat(F.lit('"'), escaped, F.lit('"'))
         fields.append(F.when(value.rlike('[,"\\n\\r]'), quoted).otherwise(value))
     line = F.concat_ws(",", *fields)
     # ids start at a multiple of 2^33 in every partition, and each makes one file
     first = F.monotonically_increasing_id() % F.lit(2**33) == 0
-    header = F.lit(",".join(df.columns) + "\n")
-    lines = formatted(df).select(F.when(first, F.concat(header, line)).otherwise(line).alias("value"))
+    header = ",".join(df.columns)
+    if df.isEmpty():
+        lines = df.sparkSession.range(1, numPartitions=1).select(F.lit(header).alias("value"))
+    else:
+        headed = F.concat(F.lit(header + "\n"), line)
+        lines = formatted(df).select(F.when(first, headed).otherwise(line).alias("value"))
     lines.write.mode("overwrite").text(path)
 
 

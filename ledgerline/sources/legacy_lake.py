@@ -136,8 +136,3 @@ def lake_part_manifest(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("files"),
         F.sum("_data").cast("bigint").alias("data_lines"),
     )
-
-
-def legacy_observations(lines: DataFrame) -> DataFrame:
-    """Parsed lines in lake shape: the line's own time, book and numbers."""
-    return parse_lines(lines)

@@ -100,11 +100,6 @@ def read_order_books(raw: DataFrame) -> DataFrame:
     return decode_snapshots(raw).dropDuplicates(["snapshot_id"])
 
 
-def valid_snapshots(raw: DataFrame) -> DataFrame:
-    """Decoded valid snapshots, repeats kept (deduplicate downstream)."""
-    return decode_snapshots(raw).where(F.col("reject_reason").isNull())
-
-
 def distinct_valid(raw: DataFrame, *columns) -> DataFrame:
     """Valid snapshots, one per snapshot_id, reduced to ``columns``.
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from ledgerline.functions.skew import join_unique_right
+from ledgerline.operators import market as ops
 from ledgerline.plans import file_jobs, lake_jobs, market_jobs
 from ledgerline.sources import csv_files
 from ledgerline.sources.tables import read_table
@@ -41,6 +43,53 @@ def test_csv_keeps_blanks_quotes_and_empty_rows(spark, scratch_dir):
     assert {r["name"] for r in back.collect()} == {v for v in values if v}
 
 
+def test_csv_reads_back_as_written(spark, scratch_dir):
+    """Backslashes at the end, before a quote or doubled, with and without quoting."""
+    values = ["a\\", "a,b\\", "\\", '\\"', 'a\\",b', "x\\\\,", '",', "line\nbreak\\", "plain"]
+    path = os.path.join(scratch_dir, "csv")
+    df = spark.createDataFrame([(v, "z") for v in values], "v string, z string")
+    csv_files.write_formatted_csv(df, path)
+    back = spark.read.option("header", True).option("multiLine", True).csv(path)
+    assert sorted(map(tuple, back.collect())) == sorted((v, "z") for v in values)
+
+
+def test_a_day_without_rows_still_has_headers(spark, scratch_dir):
+    staged = file_jobs.stage_raw_extracts(spark, sf_dir("sf0.001"), "1999-01-01", scratch_dir)
+    assert {r["file"]: r["rows"] for r in staged.collect()} == dict.fromkeys(csv_files.STAGE_COLUMNS, 0)
+    for name, columns in csv_files.STAGE_COLUMNS.items():
+        lines = spark.read.text(os.path.join(scratch_dir, f"{name}.csv")).collect()
+        assert [r["value"] for r in lines] == [",".join(columns)]
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "mixed")
+    os.makedirs(folder)
+    files = {"a": "id,user_id\n1,u1\n", "b": "user_id,extra,id\nu2,x,2\n", "c": "currency\nmxn\n", "d": "id,user_id\n3,\n"}
+    for name, text in files.items():
+        with open(os.path.join(folder, f"{name}.csv"), "w", encoding="utf-8") as file:
+            file.write(text)
+    rows = csv_files.read_typed_csv(spark, folder).select("id", "user_id", "currency").collect()
+    found = sorted(map(tuple, rows), key=str)
+    assert found == [(1, "u1", None), (2, "u2", None), (3, None, None), (None, None, "mxn")]
+
+
+def test_seconds_without_an_observation(spark):
+    """Made-up seconds with holes within an hour, over several hours, and a single row."""
+    start = dt.datetime(2024, 5, 1, 10, 59, 50)
+    at = {"a": [0, 1, 4, 9, 10, 7300, 7301], "b": [5]}
+    rows = [(b, start + dt.timedelta(seconds=s), s) for b, seconds in at.items() for s in seconds]
+    given = spark.createDataFrame(rows, "book string, second timestamp, snapshot_id long").select(
+        "*", F.col("second").alias("orderbook_timestamp"), *[F.lit(1.0).alias(c) for c in ("bid", "ask", "spread")]
+    )
+    found = ops.fill_missing_seconds(given).select("book", "second", "snapshot_id", "filled").collect()
+    expected = [
+        (book, start + dt.timedelta(seconds=s), max(x for x in seconds if x <= s), s not in seconds)
+        for book, seconds in at.items()
+        for s in range(seconds[0], seconds[-1] + 1)
+    ]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_staged_users_include_those_without_id(spark, scratch_dir):
     source = sf_dir("sf0.01")
     day = "2024-03-02"
