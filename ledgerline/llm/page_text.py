@@ -16,7 +16,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.texts import column_function, with_fields
+from ledgerline.llm.texts import column_function, free_names, with_fields
 from ledgerline.session import work_dir
 
 #: Elements whose content is never part of an article.
@@ -37,6 +37,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
     "s samp small span strike strong sub sup time tt u var wbr".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("body article main section div td".split())
 #: Start tags that end an open element of the same group.
 ENDED_BY = {
@@ -60,10 +61,18 @@ _PLAIN = re.compile(r"[^a-z]+")
 
 
 class Page:
-    """The elements of a page, their paths, and its text in blocks."""
+    """The elements of a page and its text in blocks.
+
+    Elements know their parent and their own part of the path only, so that deep
+    nesting takes no more room than the page.
+    """
 
     def __init__(self, source: str):
-        self.tags, self.parents, self.paths, self.hidden = ["#root"], [0], [""], [False]
+        self.tags, self.parents, self.labels = ["#root"], [0], [""]
+        #: the container around an element or itself, and whether a link lies in between
+        self.containers, self.linked = [0], [False]
+        #: left out by its tag, and by its class, id or role
+        self.hidden, self.marked = [False], [False]
         #: (element, text) in page order; None for a text begins a new block
         self.pieces: list[tuple[int, str | None]] = []
         opened, at = [0], 0
@@ -88,22 +97,61 @@ class Page:
                 end = re.compile(f"</{re.escape(name)}", re.IGNORECASE).search(source, at)
                 at = end.start() if end else len(source)
         self.pieces.append((opened[-1], source[at:]))
+        self._hide()
 
     def _add(self, parent: int, name: str, attributes: str) -> int:
         words, classes = set(), []
         for mark in _MARKS.finditer(attributes):
             value = (mark[2] or mark[3] or mark[4] or "").lower()
-            words.update(_PLAIN.split(value))
+            # headings and paragraphs have ids to be linked to, and headings are no page header
+            if name not in HEADINGS and (name != "p" or mark[1].lower() != "id"):
+                words.update(_PLAIN.split(value))
             if mark[1].lower() == "class":
                 classes += [c for c in (re.sub(r"\d+", "", v) for v in value.split()) if c]
         self.tags.append(name)
         self.parents.append(parent)
-        self.paths.append("/".join([self.paths[parent], ".".join([name, *sorted({*classes})])]))
-        body = name in ("html", "body")
-        self.hidden.append(
-            self.hidden[parent] or name in LEFT_OUT or not body and not words.isdisjoint(LEFT_OUT_WORDS)
-        )
-        return len(self.tags) - 1
+        self.labels.append(".".join([name, *sorted({*classes})]))
+        own, at = name in CONTAINERS, len(self.tags) - 1
+        self.containers.append(at if own else self.containers[parent])
+        self.linked.append(not own and (name == "a" or self.linked[parent]))
+        self.hidden.append(name in LEFT_OUT)
+        self.marked.append(name not in ("html", "body") and not words.isdisjoint(LEFT_OUT_WORDS))
+        return at
+
+    def _hide(self) -> None:
+        """Leave out marked elements too, but for those that hold most of the running text.
+
+        A layout class such as ``with-sidebar`` marks the whole article.
+        """
+        held = [0] * len(self.tags)
+        for i in range(1, len(self.tags)):
+            self.hidden[i] = self.hidden[i] or self.hidden[self.parents[i]]
+        for element, text in self.pieces:
+            if text and not self.hidden[element] and not self.linked[element]:
+                held[element] += len(text.strip())
+        for i in range(len(self.tags) - 1, 0, -1):  # children come after their parents
+            held[self.parents[i]] += held[i]
+        for i in range(1, len(self.tags)):
+            most = 2 * held[i] > held[0]
+            self.hidden[i] = self.hidden[i] or self.hidden[self.parents[i]] or self.marked[i] and not most
+
+    def path(self, element: int) -> str:
+        """Tags and classes from the root to an element."""
+        parts = []
+        while element:
+            parts.append(self.labels[element])
+            element = self.parents[element]
+        return "/".join(["", *reversed(parts)])
+
+    def _on_path(self, path: str) -> set[int]:
+        """Elements that have exactly this path."""
+        parts = path.split("/")
+        depth = [0] + [-1] * (len(self.tags) - 1)  # -1 once an element is off the path
+        for i in range(1, len(self.tags)):
+            above = depth[self.parents[i]]
+            if 0 <= above < len(parts) - 1 and self.labels[i] == parts[above + 1]:
+                depth[i] = above + 1
+        return {i for i, d in enumerate(depth) if i and d == len(parts) - 1}
 
     def _close(self, opened: list[int], name: str) -> None:
         for depth in range(len(opened) - 1, 0, -1):
@@ -130,19 +178,14 @@ class Page:
         for element, text in self.pieces:
             if not text or self.hidden[element]:
                 continue
-            size, linked = len(text.strip()), False
-            while element and self.tags[element] not in CONTAINERS:
-                linked = linked or self.tags[element] == "a"
-                element = self.parents[element]
+            size = len(text.strip())
             whole += size
-            held[element] += 0.0 if linked else size
+            held[self.containers[element]] += 0.0 if self.linked[element] else size
         if not held:
             return 0, 0.0
         for element in sorted(held, reverse=True):  # children come after their parents
             if element:
-                parent = self.parents[element]
-                while parent and self.tags[parent] not in CONTAINERS:
-                    parent = self.parents[parent]
+                parent = self.containers[self.parents[element]]
                 # an article dealt out over sections belongs together
                 held[parent] = held.get(parent, 0.0) + 0.6 * held[element]
         best = min(held, key=lambda e: (-held[e], e))
@@ -150,7 +193,7 @@ class Page:
 
     def text(self, path: str | None) -> str:
         """Text of the containers on ``path``, else of the page's best container."""
-        chosen = {i for i, p in enumerate(self.paths) if i and p == path} if path else set()
+        chosen = self._on_path(path) if path else set()
         if not chosen:
             chosen = {self.best_container()[0]}
         inside = [False] * len(self.tags)
@@ -174,7 +217,7 @@ def host_paths(df: DataFrame, url: str = "url", source: str = "html") -> DataFra
         def vote(value: str | None) -> dict:
             page = Page(value or "")
             best, share = page.best_container()
-            return {"path": page.paths[best], "share": share}
+            return {"path": page.path(best) if best else "", "share": share}
 
         return vote
 
@@ -204,11 +247,12 @@ def extract_text(df: DataFrame, url: str = "url", source: str = "html") -> DataF
     # written first, so that Spark knows its size when it chooses the join
     folder = work_dir(spark, "host-paths")
     host_paths(df, url, source).write.parquet(folder)
+    own = free_names(df, "host", "path")
     winners = spark.read.parquet(folder).select(
-        F.col("host").alias("_host"), F.col("path").alias("_path")
+        F.col("host").alias(own["host"]), F.col("path").alias(own["path"])
     )
-    joined = df.withColumn("_host", host_of(url)).join(winners, "_host", "left")
+    joined = df.withColumn(own["host"], host_of(url)).join(winners, own["host"], "left")
     read = column_function(
         "struct<text:string>", lambda: lambda value, path: {"text": Page(value or "").text(path)}
     )
-    return with_fields(joined, read(F.col(source), F.col("_path")), ["text"]).drop("_host", "_path")
+    return with_fields(joined, read(F.col(source), F.col(own["path"])), ["text"]).drop(*own.values())

@@ -104,3 +104,11 @@ def with_fields(df: DataFrame, value: Column, names: list[str]) -> DataFrame:
 
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
+
+
+def free_names(df: DataFrame, *names: str) -> dict[str, str]:
+    """For each name, one like it that no column of ``df`` has."""
+    taken = "_"
+    while any(c.lower() == taken + name for c in df.columns for name in names):
+        taken += "_"
+    return {name: taken + name for name in names}
