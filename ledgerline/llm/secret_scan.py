@@ -36,7 +36,7 @@ _TARGET = re.compile(
 )
 #: One part of a value: a quoted literal, a reference, or a bare word.
 _PART = re.compile(
-    r"""(?:[rbuf]{0,2})(?:"([^"\n\\]*)"|'([^'\n\\]*)'|`([^`\n\\]*)`)|\$?\{?([A-Za-z_][\w.]*)\}?(?![\w/+=@!-])|([^\s"'`,;(){}\[\]<>]+)"""
+    r"""(?:[rbuf]{0,2})(?:"((?:[^"\n\\]|\\.)*+)"|'((?:[^'\n\\]|\\.)*+)'|`((?:[^`\n\\]|\\.)*+)`)|\$?\{?([A-Za-z_][\w.]*)\}?(?![\w/+=@!-])|([^\s"'`,;(){}\[\]<>]+)"""
 )
 _JOIN = re.compile(r"[ \t]{0,40}\+[ \t]{0,40}")
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
@@ -76,36 +76,66 @@ def literal_score(value: str) -> float:
     return bits - 2 + mixed + (n >= 20)
 
 
-def assigned_literals(text: str) -> list[tuple[str, list[tuple[int, int]]]]:
-    """Names with the places of the literals that reach them, in text order.
+class Value(list):
+    """Parts of an assigned value: places (start, end) of literals, and other values."""
 
-    A value may be a literal, a constant assigned further up, or such parts
-    joined by ``+``.
+
+def assigned_values(text: str) -> list[tuple[str, Value]]:
+    """Names with what is assigned to them, in text order.
+
+    A value may be a literal, a constant assigned further up, or such parts joined
+    by ``+``.  Constants stay references, so that chains of them take no more room
+    than the text.  What a call or a lookup gives isn't in the text.
     """
-    known: dict[str, tuple[tuple[int, int], ...]] = {}
+    known: dict[str, Value] = {}
     pairs = []
     at = 0
     while target := _TARGET.search(text, at):
-        at, places = target.end(), []
+        at, value = target.end(), Value()
         while part := _PART.match(text, at):
             at = part.end()
             quoted = next((g for g in (1, 2, 3, 5) if part[g]), None)
             if quoted:
-                places.append(part.span(quoted))
-            elif part[4]:
+                value.append(part.span(quoted))
+            elif part[4] in known:
+                value.append(known[part[4]])
+            elif part[4] and text[at : at + 1] not in ("(", "["):
                 # a name not assigned before is a bare word
-                places += known.get(part[4], (part.span(4),))
+                value.append(part.span(4))
             joined = _JOIN.match(text, at)
             if not joined:
                 break
             at = joined.end()
-        if places:
-            # a chain of constants can't grow without end
-            known[target[1]] = tuple(dict.fromkeys(places))[:64]
-            pairs.append((target[1], list(known[target[1]])))
+        if value:
+            known[target[1]] = value
+            pairs.append((target[1], value))
     return pairs
 
 
+def literal_secrets(text: str) -> set[tuple[str, int, int]]:
+    """Literals that reach a sensitive name and look like a credential.
+
+    The most sensitive names come first, so that each value is looked through once.
+    """
+    found, seen = set(), set()
+    scored = [(name_score(name), value) for name, value in assigned_values(text)]
+    for sensitive, value in sorted(scored, key=lambda s: -s[0]):
+        if sensitive < 2:
+            break
+        waiting = [value]
+        while waiting:
+            part = waiting.pop()
+            if isinstance(part, Value):
+                if id(part) not in seen:
+                    seen.add(id(part))
+                    waiting += part
+            elif part not in seen:
+                seen.add(part)
+                if sensitive + literal_score(text[slice(*part)]) >= LEAST_SCORE:
+                    found.add(("literal", *part))
+    return found
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """All secrets as (kind, start, end) in code points, by start, then kind."""
     found = {("access", *m.span()) for m in _ACCESS.finditer(text)} if "AKIA" in text else set()
@@ -116,11 +146,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
             ("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= LEAST_ASSIGNED
         }
     if ("=" in text or ":" in text) and any(w in low for w in ("pass", "pwd", "secret", "token", "key", "cred", "auth", "bearer")):
-        for name, places in assigned_literals(text):
-            if (sensitive := name_score(name)) >= 2:
-                for start, end in places:
-                    if sensitive + literal_score(text[start:end]) >= LEAST_SCORE:
-                        found.add(("literal", start, end))
+        found |= literal_secrets(text)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
