@@ -12,11 +12,11 @@ margins grow with the root of a text's length, so the least one does as well.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +36,11 @@ TRIED = 5
 MOST_TRIALS = 20_000
 #: Between two languages none can be left out; then this part of the usual margin is needed.
 PART_OF_USUAL = 0.25
+#: Of the labelled texts that margins are tried with, so many may count as unreliable.
+MOST_LOST = 0.01
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,10 @@ def _dictionary(parts: list[bytes]) -> bytes:
 
 
 def _least_margin(samples: dict[str, list[bytes]]) -> float:
-    """The margin that best tells texts of known languages from those of others."""
+    """The margin that best tells texts of known languages from those of others.
+
+    It never rejects more than ``MOST_LOST`` of the texts of known languages.
+    """
     if len(samples) < 2:
         return 0.0
     distinct = {k: list(dict.fromkeys(parts)) for k, parts in samples.items()}
@@ -78,13 +83,16 @@ def _least_margin(samples: dict[str, list[bytes]]) -> float:
         own.append((others[0] - size[name]) / math.sqrt(len(raw)))
         if len(others) > 1:
             left_out.append((others[1] - others[0]) / math.sqrt(len(raw)))
+    if not own:
+        return 0.0
+    bound = float(np.quantile(own, MOST_LOST))
     if not left_out:
-        return max(0.0, PART_OF_USUAL * float(np.median(own))) if own else 0.0
+        return max(0.0, min(bound, PART_OF_USUAL * float(np.median(own))))
     cuts = np.unique(own + left_out)
     lost = np.searchsorted(np.sort(own), cuts) / len(own)
     passed = 1 - np.searchsorted(np.sort(left_out), cuts) / len(left_out)
     at = int(np.argmin(lost + passed))
-    return max(0.0, float(cuts[max(0, at - 1)] + cuts[at]) / 2)
+    return max(0.0, min(bound, float(cuts[max(0, at - 1)] + cuts[at]) / 2))
 
 
 def learn_languages(df: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> Languages:
