@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.texts import quoted
+from ledgerline.llm.texts import free_names, quoted
 from ledgerline.session import work_dir
 
 #: A line on so many distinct sites is boilerplate.
@@ -118,19 +118,21 @@ def remove_boilerplate(
     held = _stored(lines.join(_stored(frequent, "frequent-lines"), "line", "left_semi"), "held-lines")
     spread = boilerplate_lines(held.select("line", "site"), least_sites)
     found = held.join(_stored(spread, "boilerplate-lines"), "line", "left_semi")
-    removed = _without_copies(found).toDF("_doc", "_removed")
-    joined = df.withColumn("_doc", doc).join(removed, "_doc", "left")
+    own = free_names(df, "doc", "removed", "kept")
+    # always by a shuffle: what is removed grows with the documents
+    removed = _without_copies(found).toDF(own["doc"], own["removed"]).hint("merge")
+    joined = df.withColumn(own["doc"], doc).join(removed, own["doc"], "left")
     parts = F.split(F.col(text), "\n")
     kept = F.filter(
-        parts, lambda line: ~F.array_contains("_removed", _hash(line)) | (F.trim(line) == "")
+        parts, lambda line: ~F.array_contains(own["removed"], _hash(line)) | (F.trim(line) == "")
     )
-    split = joined.withColumn("_kept", F.when(F.col("_removed").isNotNull(), kept))
-    cleaned = F.col("_kept").isNotNull()
-    rest = F.when(cleaned, F.array_join("_kept", "\n")).otherwise(F.col(text))
+    split = joined.withColumn(own["kept"], F.when(F.col(own["removed"]).isNotNull(), kept))
+    cleaned = F.col(own["kept"]).isNotNull()
+    rest = F.when(cleaned, F.array_join(own["kept"], "\n")).otherwise(F.col(text))
     n_lines = F.when(F.coalesce(F.col(text), F.lit("")) == "", 0).otherwise(F.size(parts))
     columns = [c for c in df.columns if c.lower() not in ("n_lines", "n_removed")]
     return split.select(
         *[rest.alias(c) if c == text else F.col(quoted(c)) for c in columns],
         n_lines.cast("long").alias("n_lines"),
-        F.when(cleaned, F.size(parts) - F.size("_kept")).otherwise(0).cast("long").alias("n_removed"),
+        F.when(cleaned, F.size(parts) - F.size(own["kept"])).otherwise(0).cast("long").alias("n_removed"),
     )
