@@ -14,16 +14,19 @@ import struct
 
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerline.llm.texts import column_function, with_fields
+from ledgerline.llm.texts import add_fields
 
 #: How the vocabularies split a text before merging.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-#: Encoded pre-tokens that a task keeps; the store is emptied when it is full.
-KEPT_PIECES = 200_000
+#: Bytes of pre-tokens and ids that a task keeps; the store is emptied when it is full.
+KEPT_BYTES = 32_000_000
+#: Longer pre-tokens are encoded anew in each text.
+LONGEST_KEPT = 100
+#: What a stored pre-token takes beside its characters and ids.
+PIECE_OVERHEAD = 150
 
 
 def byte_characters() -> list[str]:
@@ -101,13 +104,14 @@ class Codec:
         # a pre-token that is itself a token never gets merged from parts
         self.whole = {t: struct.pack("<I", i) for i, t in enumerate(self.bytes_of)}
         self.known: dict[str, bytes] = {}
+        self.room = KEPT_BYTES
 
     def encode(self, text: str) -> bytes:
         parts = self.split(text)
         new = [p for p in {*parts} if p not in self.known]
         if new:
-            if len(self.known) + len(new) > KEPT_PIECES:
-                self.known = {}
+            if self.room < 0:
+                self.known, self.room = {}, KEPT_BYTES
                 new = list({*parts})
             merged = []
             for part in new:
@@ -119,7 +123,13 @@ class Codec:
             coded = self.pieces.encode([m for _, m in merged], num_threads=1)
             for (part, _), ids in zip(merged, coded):
                 self.known[part] = struct.pack(f"<{len(ids)}I", *ids)
-        return b"".join(map(self.known.__getitem__, parts))
+        coded_text = b"".join(map(self.known.__getitem__, parts))
+        for part in new:
+            if len(part) > LONGEST_KEPT:
+                del self.known[part]
+            else:
+                self.room -= len(part) + len(self.known[part]) + PIECE_OVERHEAD
+        return coded_text
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, memoryview(ids).cast("I")))
@@ -142,5 +152,4 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text") ->
 
         return code
 
-    code = column_function("n_tokens long, ids binary, decoded binary", start)
-    return with_fields(df, code(F.col(text)), ["n_tokens", "ids", "decoded"])
+    return add_fields(df, text, "n_tokens long, ids binary, decoded binary", start)
