@@ -8,8 +8,9 @@ its size:
   share a subset that lacks only a few shingles, so all of those are listed.
 * Large sets are joined by inverted lists.  Each set is entered under a few of
   its shingles, the rarest ones first, which similar sets can't all differ in.
-  A list is scanned for sets whose shingles, counted in a few classes, differ by
-  no more than similar ones may; these pairs are then compared in full.
+  A list is scanned for sets that have enough shingles left from there on, and
+  whose shingles, counted in a few classes, differ by no more than similar ones
+  may; these pairs are then compared in full.
 
 Members of a large group of near copies need not all be compared: a list gives
 the links of a spanning forest.  Only where one of them fails the comparison, the
@@ -239,21 +240,38 @@ def _difference(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class _Sets:
-    """Sizes and classes of the sets of some entries."""
+    """Sizes and classes of the sets of some entries.
+
+    ``rest`` counts a set's shingles from the entry's own on, in the order in which
+    lists are filled.
+    """
 
     def __init__(
-        self, like: Likeness, sizes: np.ndarray, classes: np.ndarray, fine: np.ndarray, is_fine: np.ndarray
+        self,
+        like: Likeness,
+        sizes: np.ndarray,
+        rest: np.ndarray,
+        classes: np.ndarray,
+        fine: np.ndarray,
+        is_fine: np.ndarray,
     ):
-        self.like = like
-        self.sizes, self.classes, self.fine, self.is_fine = sizes, classes, fine, is_fine
+        self.like, self.sizes, self.rest = like, sizes, rest
+        self.classes, self.fine, self.is_fine = classes, fine, is_fine
 
     def __getitem__(self, at) -> _Sets:
-        return _Sets(self.like, self.sizes[at], self.classes[at], self.fine[at], self.is_fine[at])
+        columns = (self.sizes, self.rest, self.classes, self.fine, self.is_fine)
+        return _Sets(self.like, *[c[at] for c in columns])
 
     def compare(self, other: _Sets) -> tuple[np.ndarray, np.ndarray]:
-        """The least difference from the other sets, and whether they may be alike."""
-        d = _difference(self.classes, other.classes)
-        most = self.like.most_different(self.sizes + other.sizes)
+        """The least difference from the other sets, and whether they may be alike.
+
+        Sets share no shingle before the first list that they have in common.  So
+        where too few are left, they are unlike or meet in an earlier list.
+        """
+        total = self.sizes + other.sizes
+        most = self.like.most_different(total)
+        enough = 2 * np.minimum(self.rest, other.rest) >= total - most
+        d = np.where(enough, _difference(self.classes, other.classes), total + 1)
         more = np.flatnonzero((d <= most) & self.is_fine & other.is_fine)
         if len(more):
             against = other.fine if other.fine.ndim == 1 else other.fine[more]
@@ -324,7 +342,7 @@ def _scan_short(
 
 
 def _near_pairs(entries: DataFrame, like: Likeness, forest: bool) -> DataFrame:
-    """Pairs (a, b) to compare, of entries (list, id, n, classes, fine, label)."""
+    """Pairs (a, b) to compare, of entries (list, rest, id, n, classes, fine, label)."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -341,14 +359,14 @@ def _near_pairs(entries: DataFrame, like: Likeness, forest: bool) -> DataFrame:
 
     def scanned(table: pa.Table) -> Iterator[pa.RecordBatch]:
         lists, ids, labels = (table.column(c).to_numpy() for c in ("list", "id", "label"))
-        sizes = table.column("n").to_numpy().astype(np.int64)
+        sizes, left = (table.column(c).to_numpy().astype(np.int64) for c in ("n", "rest"))
         raw = b"".join(table.column("classes").to_pylist())
         classes = np.frombuffer(raw, np.uint8).reshape(-1, CLASSES)
         many = table.column("fine").to_pylist()
         is_fine = np.array([m is not None for m in many])
         fine = np.zeros((len(many), FINE_CLASSES), np.uint8)
         fine[is_fine] = np.frombuffer(b"".join(m for m in many if m), np.uint8).reshape(-1, FINE_CLASSES)
-        sets = _Sets(like, sizes, classes, fine, is_fine)
+        sets = _Sets(like, sizes, left, classes, fine, is_fine)
         _, first, count = np.unique(lists, return_index=True, return_counts=True)
         short = np.repeat((count > 1) & (count <= SHORT_LIST), count)
         pairs = [
@@ -361,7 +379,8 @@ def _near_pairs(entries: DataFrame, like: Likeness, forest: bool) -> DataFrame:
         yield pa.RecordBatch.from_pydict({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
     return (
-        entries.repartition("list")
+        entries.drop("at")
+        .repartition("list")
         .sortWithinPartitions("list")
         .mapInArrow(scan, "a long, b long")
         .distinct()
@@ -453,11 +472,15 @@ def group_similar(
     entered = _stored(texts.select("id", enter(F.col("text")).alias("e")).select("id", "e.*"), "sets")
 
     filled = entered.where("n > 0 and id is not null")
-    first = _stored(filled.groupBy("digest", "n").agg(F.min("id").alias("first")), "distinct-sets")
-    sets = filled.join(first.select(F.col("first").alias("id"), "digest"), ["id", "digest"], "left_semi")
+    # equal sets are merged before the shuffle, and nothing has to look them up again
+    held = F.struct("subsets", "lists", "classes", "fine")
+    merged = filled.groupBy("digest", "n").agg(F.min("id").alias("id"), F.min_by(held, "id").alias("e"))
+    sets = _stored(merged.select("digest", "n", "id", "e.*"), "distinct-sets")
+    first = sets.select("digest", "n", F.col("id").alias("first"))
 
     of_long = F.when(F.col("n") >= like.long, F.col("fine")).alias("fine")
-    entries = sets.select("id", "n", "classes", of_long, F.explode("lists").alias("list"))
+    listed = F.posexplode("lists").alias("at", "list")
+    entries = sets.select("id", "n", "classes", of_long, listed).withColumn("rest", F.col("n") - F.col("at"))
     pairs = _stored(_near_pairs(entries.withColumn("label", F.col("id")), like, forest=True), "near-pairs")
     alike_pairs = _stored(_alike(pairs, texts, sets, like), "alike-pairs")
     links = _stored(alike_pairs.unionByName(_small_links(sets, like)).distinct(), "links")
@@ -479,7 +502,8 @@ def group_similar(
             .join(label.withColumnRenamed("u", "id"), "id", "left")
             .withColumn("label", F.coalesce("label", "id"))
             .join(parts, "label", "left_semi")
-            .select("id", "n", "classes", "fine", "label", F.explode("lists").alias("list"))
+            .select("id", "n", "classes", "fine", "label", listed)
+            .withColumn("rest", F.col("n") - F.col("at"))
         )
         more = _near_pairs(again, like, forest=False).join(pairs, ["a", "b"], "left_anti")
         more = _stored(more, "more-pairs")
