@@ -27,7 +27,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
@@ -341,8 +341,12 @@ def _scan_short(
     return np.stack([ids[i], ids[j]])
 
 
-def _near_pairs(entries: DataFrame, like: Likeness, forest: bool) -> DataFrame:
-    """Pairs (a, b) to compare, of entries (list, rest, id, n, classes, fine, label)."""
+def _near_pairs(entries: DataFrame, sets: DataFrame, like: Likeness, forest: bool) -> DataFrame:
+    """Pairs (a, b) to compare, of entries (list, rest, id) of ``sets`` (id, n, classes, fine, label).
+
+    Most shingles are in one set only.  Their lists are dropped while entries are
+    still small, before the classes are added.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -378,8 +382,11 @@ def _near_pairs(entries: DataFrame, like: Likeness, forest: bool) -> DataFrame:
         a, b = np.concatenate(pairs, axis=1)
         yield pa.RecordBatch.from_pydict({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
+    sets_in_list = F.count("*").over(Window.partitionBy("list"))
+    shared = entries.withColumn("sets", sets_in_list).where("sets > 1").drop("sets")
     return (
-        entries.drop("at")
+        # by a shuffle at every size, as the sets grow with the texts
+        shared.join(sets.hint("merge"), "id")
         .repartition("list")
         .sortWithinPartitions("list")
         .mapInArrow(scan, "a long, b long")
@@ -478,10 +485,13 @@ def group_similar(
     sets = _stored(merged.select("digest", "n", "id", "e.*"), "distinct-sets")
     first = sets.select("digest", "n", F.col("id").alias("first"))
 
+    def entries(of: DataFrame) -> DataFrame:
+        listed = of.select("id", "n", F.posexplode("lists").alias("at", "list"))
+        return listed.select("id", "list", (F.col("n") - F.col("at")).alias("rest"))
+
     of_long = F.when(F.col("n") >= like.long, F.col("fine")).alias("fine")
-    listed = F.posexplode("lists").alias("at", "list")
-    entries = sets.select("id", "n", "classes", of_long, listed).withColumn("rest", F.col("n") - F.col("at"))
-    pairs = _stored(_near_pairs(entries.withColumn("label", F.col("id")), like, forest=True), "near-pairs")
+    coarse = sets.select("id", "n", "classes", of_long, F.col("id").alias("label"))
+    pairs = _stored(_near_pairs(entries(sets), coarse, like, forest=True), "near-pairs")
     alike_pairs = _stored(_alike(pairs, texts, sets, like), "alike-pairs")
     links = _stored(alike_pairs.unionByName(_small_links(sets, like)).distinct(), "links")
     found = components(links)
@@ -502,10 +512,9 @@ def group_similar(
             .join(label.withColumnRenamed("u", "id"), "id", "left")
             .withColumn("label", F.coalesce("label", "id"))
             .join(parts, "label", "left_semi")
-            .select("id", "n", "classes", "fine", "label", listed)
-            .withColumn("rest", F.col("n") - F.col("at"))
         )
-        more = _near_pairs(again, like, forest=False).join(pairs, ["a", "b"], "left_anti")
+        labelled = again.select("id", "n", "classes", "fine", "label")
+        more = _near_pairs(entries(again), labelled, like, forest=False).join(pairs, ["a", "b"], "left_anti")
         more = _stored(more, "more-pairs")
         joined = _stored(_alike(more, texts, sets, like), "more-links")
         if not joined.isEmpty():

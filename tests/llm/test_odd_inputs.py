@@ -63,12 +63,11 @@ def test_texts_of_one_template_give_few_pairs(spark):
     like = jaccard_join.Likeness(3, 90)
     df = spark.createDataFrame(texts, "doc_id long, text string")
     enter = jaccard_join._entries(jaccard_join._frequent(df.select("text"), 3), like)
-    entries = (
-        df.select(F.col("doc_id").alias("id"), enter(F.col("text")).alias("e"))
-        .select("id", "e.n", "e.classes", "e.fine", F.col("id").alias("label"), F.posexplode("e.lists").alias("at", "list"))
-        .withColumn("rest", F.col("n") - F.col("at"))
-    )
-    assert jaccard_join._near_pairs(entries, like, forest=False).count() < 400
+    sets = df.select(F.col("doc_id").alias("id"), enter(F.col("text")).alias("e")).select("id", "e.*")
+    listed = sets.select("id", "n", F.posexplode("lists").alias("at", "list"))
+    entries = listed.select("id", "list", (F.col("n") - F.col("at")).alias("rest"))
+    labelled = sets.select("id", "n", "classes", "fine", F.col("id").alias("label"))
+    assert jaccard_join._near_pairs(entries, labelled, like, forest=False).count() < 400
     assert jaccard_join.group_similar(df).where("component_id != doc_id").count() == 0
 
 
