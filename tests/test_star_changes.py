@@ -14,7 +14,7 @@ from ledgerline.functions.asof import join_last_before
 from ledgerline.plans import corrections, daily_load, user_jobs
 from ledgerline.plans.star import Star, changes_since, load_extracts
 from ledgerline.sources import replacing, spread_lake
-from tests.test_warehouse_loads import D1, D2, D3, TS, U1, U2, U3, extracts
+from tests.test_warehouse_loads import D1, D2, D3, TS, U1, U2, extracts
 
 LATE = "d" * 32
 
