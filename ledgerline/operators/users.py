@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.analytics import complete, logins, positive
+from ledgerline.functions.history import totals_before
+from ledgerline.operators.analytics import SUM_TYPE, complete, logins, positive
 
 #: 2^14 entries: a standard error of 0.8 %, and 128 KB at most for each day.
 SKETCH_SIZE = 14
@@ -125,3 +126,120 @@ def active_users_between(sketches: DataFrame, spans: DataFrame) -> DataFrame:
     return asked.join(counted, ["first_day", "last_day"], "left").select(
         "first_day", "last_day", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]
     )
+
+
+def onboarding_funnel(
+    accounts: DataFrame, users: DataFrame, deposits: DataFrame, withdrawals: DataFrame, events: DataFrame
+) -> DataFrame:
+    """New users of each week, and how many then log in, deposit and withdraw, in that order.
+
+    A user is new on the first day that ``accounts`` lists them; weeks start on Monday.
+    Deposits count from the first login on, and withdrawals from the first such
+    deposit on.  Only deposits are joined row by row; of all else, users have one
+    row each.
+    """
+    time = F.col("event_timestamp")
+    listed = accounts.groupBy("user_id").agg(
+        F.date_trunc("week", F.min("extract_date")).cast("date").alias("new_week")
+    )
+    login = logins(events).groupBy("user_sk").agg(F.min(time).alias("login"))
+    deposit = (
+        counting(deposits)
+        .join(login, "user_sk")
+        .where(time >= F.col("login"))
+        .groupBy("user_sk")
+        .agg(F.min(time).alias("deposit"))
+    )
+    withdrawal = counting(withdrawals).groupBy("user_sk").agg(F.max(time).alias("withdrawal"))
+    steps = users.join(listed, "user_id", "left")
+    for reached in (login, deposit, withdrawal):
+        steps = steps.join(reached, "user_sk", "left")
+    return steps.groupBy("new_week").agg(
+        F.count("*").alias("users"),
+        F.count("login").alias("logged_in"),
+        F.count("deposit").alias("deposited"),
+        F.count_if(F.col("withdrawal") >= F.col("deposit")).alias("withdrew"),
+    )
+
+
+WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
+_HISTORY = {
+    "currency_sk": "bigint",
+    "at": "bigint",
+    "deposits": "bigint",
+    "withdrawals": "bigint",
+    "logins": "bigint",
+    "balance": SUM_TYPE,
+    "last_deposit": "bigint",
+    "asked": "string",
+    "withdrawal": None,
+}
+
+
+def withdrawal_features(deposits: DataFrame, withdrawals: DataFrame, events: DataFrame) -> DataFrame:
+    """Every withdrawal with its user's history strictly before it.
+
+    Only complete and positive transactions make history.  Each withdrawal asks three
+    times for running totals: for its user now, for its user seven days ago, and for
+    its user and currency.  All of them are answered in one pass, and a busy user's
+    rows are spread over many tasks.
+    """
+    copied = ["id", "user_sk", "event_timestamp", "amount", "currency", "tx_status"]
+    kind = withdrawals.select(F.struct(*copied).alias("w")).schema["w"].dataType
+    time = F.unix_micros("event_timestamp")
+    counts = complete() & positive()
+
+    def entry(**given: Column) -> Column:
+        return F.struct(
+            *[given.get(c, F.lit(None)).cast(t or kind).alias(c) for c, t in _HISTORY.items()]
+        )
+
+    def history(rows: DataFrame, *entries: Column) -> DataFrame:
+        return rows.select("user_sk", F.inline(F.array(*entries)))
+
+    currency, one, own = F.col("currency_sk"), F.lit(1), F.struct(*copied)
+    rows = [
+        history(
+            counting(deposits),
+            entry(at=time, deposits=one, last_deposit=time),
+            entry(at=time, currency_sk=currency, balance=F.col("amount")),
+        ),
+        history(
+            withdrawals,
+            entry(at=time, withdrawals=F.when(counts, one), asked=F.lit("now"), withdrawal=own),
+            entry(at=time - WEEK_MICROS, asked=F.lit("week"), withdrawal=own),
+            entry(
+                at=time,
+                currency_sk=currency,
+                balance=F.when(counts, -F.col("amount")),
+                asked=F.lit("currency"),
+                withdrawal=own,
+            ),
+        ),
+        history(logins(events), entry(at=time, logins=one)),
+    ]
+    totals = totals_before(
+        reduce(DataFrame.unionByName, rows),
+        ["user_sk", "currency_sk"],
+        "at",
+        ["deposits", "withdrawals", "logins", "balance"],
+        ["last_deposit"],
+    ).where("asked IS NOT NULL")
+
+    def answer(name: str, asked: str) -> Column:
+        return F.max(F.when(F.col("asked") == asked, F.col(name)))
+
+    def number(name: str, asked: str = "now") -> Column:
+        return F.coalesce(answer(name, asked), F.lit(0))
+
+    since_deposit = (answer("at", "now") - answer("last_deposit", "now")) / F.lit(1_000_000.0)
+    return totals.groupBy("withdrawal").agg(
+        number("deposits").alias("deposits_before"),
+        number("withdrawals").alias("withdrawals_before"),
+        number("balance", "currency").cast(SUM_TYPE).alias("balance_before"),
+        since_deposit.alias("seconds_since_deposit"),
+        (number("logins") - number("logins", "week")).alias("logins_7d"),
+    ).select("withdrawal.*", *FEATURES)
+
+
+FEATURES = ["deposits_before", "withdrawals_before", "balance_before", "seconds_since_deposit", "logins_7d"]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.market import ALERT_THRESHOLDS
+from ledgerline.operators import depth
 from ledgerline.operators import market as ops
 from ledgerline.session import use_utc, work_dir
 from ledgerline.sources import order_books, spread_lake
@@ -67,6 +68,13 @@ def spread_alerts(
     return ops.spread_alerts(observations(spark, source_dir), thresholds)
 
 
+def effective_spreads(
+    spark: SparkSession, source_dir: str, sizes: Sequence[float] = depth.ORDER_SIZES
+) -> DataFrame:
+    """Prices and spread that orders of each size really pay, per observation."""
+    return depth.effective_spreads(snapshots(spark, source_dir), sizes)
+
+
 def sort_order_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stable price rank of every level, highest first on both sides."""
     return ops.sort_order_levels(snapshots(spark, source_dir))

@@ -18,6 +18,7 @@ from ledgerline.plans import market_jobs
 from ledgerline.plans.star import Star, changes_since, instant, star_for
 from ledgerline.session import work_dir
 from ledgerline.sources.replacing import exists
+from ledgerline.sources.tables import read_table
 
 SINCE = dt.datetime(2024, 5, 15, tzinfo=dt.timezone.utc)
 
@@ -62,6 +63,25 @@ def user_activity_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def onboarding_funnel(
+    spark: SparkSession, source_dir: str, accounts_dir: str | None = None
+) -> DataFrame:
+    """New users of each week, and how many went on to log in, deposit and withdraw.
+
+    The star doesn't keep when a user was first listed, so ``accounts`` are read from
+    ``accounts_dir``, by default from the data folder too.
+    """
+    star = star_for(spark, source_dir)
+    tables = [star.table(t) for t in ("dim_users", "fact_deposits", "fact_withdrawals", "fact_events")]
+    return U.onboarding_funnel(read_table(spark, accounts_dir or source_dir, "accounts"), *tables)
+
+
+def withdrawal_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every loaded withdrawal with what was known of its user just before it."""
+    star = star_for(spark, source_dir)
+    return U.withdrawal_features(*[star.table(t) for t in ("fact_deposits", "fact_withdrawals", "fact_events")])
+
+
 def summarise_days(star: Star, folder: str) -> DataFrame:
     """Bring the stored sketches of each day's active users up to the star's latest load.
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import types as T
 
 from ledgerline.operators import market as M
+from ledgerline.operators.depth import effective_spreads
 from ledgerline.sources.order_books import read_order_books
 
 RAW = T.StructType(
@@ -151,3 +152,17 @@ def test_batches_episodes_and_rolling_mean_against_brute_force(spark):
     assert sorted((r["first_snapshot_id"], r["observations"]) for r in episodes) == sorted(
         (run[0], len(run)) for run in runs
     )
+
+
+def test_prices_of_order_sizes(spark):
+    """Amounts that just suffice do so, levels without any offer nothing, and order doesn't matter."""
+    reply = json.loads(body(["9", "10", "8"], ["13", "11", "12", "1"]))
+    for side, amounts in (("bids", ["0.2", "0.1", "0.7"]), ("asks", ["1e3", "0.5", "0.5", "0"])):
+        for level, amount in zip(reply["payload"][side], amounts):
+            level["amount"] = amount
+    found = effective_spreads(frame(spark, [(1, "usd_mxn", json.dumps(reply))] * 2), [2, 1, 1.0, 0.1])
+    prices = {r["size"]: (r["buy_price"], r["sell_price"], r["effective_spread"]) for r in found.collect()}
+    assert found.count() == 3
+    assert prices[0.1] == (11.0, 10.0, 100 / 11)
+    assert prices[1.0] == pytest.approx((11.5, 8.4, 310 / 11.5))
+    assert prices[2.0] == (12.25, None, None)

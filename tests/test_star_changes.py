@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions.asof import join_last_before
+from ledgerline.functions.history import totals_before
 from ledgerline.plans import corrections, daily_load, user_jobs
 from ledgerline.plans.star import Star, changes_since, load_extracts
 from ledgerline.sources import replacing, spread_lake
@@ -189,6 +190,20 @@ def test_last_record_before(spark):
     assert labels == {0: None, 1: "high", 2: "high", 3: "high", 4: "b", 5: None, 6: None, 7: None, 8: "high"}
 
 
+def test_totals_of_earlier_rows(spark):
+    """Within and across minutes, before 1970 too; equal times don't count, and null is a group."""
+    times = [-90_000_000, -1, 0, 0, 5, 59_999_999, 60_000_000, 60_000_000, 60_000_001, 7_200_000_000]
+    rows = [(g, at, n + 1) for g in ("a", None) for n, at in enumerate(times)]
+    given = spark.createDataFrame(rows, "g string, at long, n long").withColumns({"id": F.col("n"), "top": F.col("n")})
+    found = totals_before(given, ["g"], "at", ["n"], ["top"])
+    assert found.columns == given.columns
+    expected = set()
+    for g, at, n in rows:
+        earlier = [m for h, t, m in rows if h == g and t < at]
+        expected.add((g, at, sum(earlier) or None, n, max(earlier, default=None)))
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_late_transactions_reach_their_day(spark, scratch_dir):
     """Summaries take in new loads only, and answer spans without any activity."""
     star_dir, folder = os.path.join(scratch_dir, "star"), os.path.join(scratch_dir, "days")
