@@ -6,10 +6,8 @@ so a stop and restart resumes from saved offsets and state without losing or
 repeating rows.
 
 Redelivered copies of a snapshot repeat the whole landed row, including
-``received_at``, so they are dropped with ``dropDuplicatesWithinWatermark``
-on a ``received_at`` watermark.  It lies ``REDELIVERY_WINDOW`` behind the newest
-landing time, so files of slow writers and backfills still count, and the state
-holds the ids of that time only.  Jobs that group by
+``received_at``.  Capture, alerts and sessions drop them by :func:`first_deliveries`
+and lose no row for being late, however old a file is when it lands.  Jobs that group by
 the snapshot's own time use a watermark on ``orderbook_timestamp`` and may
 drop observations that arrive more than the allowed lateness behind.
 """
@@ -17,12 +15,14 @@ drop observations that arrive more than the allowed lateness behind.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerline.functions.market import ALERT_THRESHOLDS
 from ledgerline.operators import market as ops
@@ -37,9 +37,9 @@ LANDED_SNAPSHOT = T.StructType(
         T.StructField("body", T.StringType()),
     ]
 )
-# How far behind the newest snapshot a file may land.  Ids are remembered for so
-# long to drop copies; whatever lands even later is left to a batch capture.
-REDELIVERY_WINDOW = "30 days"
+# How long after a snapshot's arrival its copies are known as such, by the clock
+# of the cluster and not by the times in the data.
+REMEMBER_DAYS = 30
 
 
 def snapshot_stream(
@@ -53,13 +53,42 @@ def snapshot_stream(
     return reader.parquet(landing_dir)
 
 
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Rows of a stream whose ``snapshot_id`` arrives for the first time.
+
+    Copies share their book and ``received_at``, so that the ids seen are kept per book
+    and landing hour: a small list each, dropped when nothing has arrived for that
+    hour in ``REMEMBER_DAYS``.  There is no watermark, and so no row is too late.
+    """
+    schema = rows.schema
+    # as text, since pandas turns whole numbers beside nulls into floats
+    text = rows.select(
+        *[F.col(c).cast("string") for c in schema.names],
+        F.date_trunc("hour", "received_at").cast("string").alias("_hour"),
+    )
+    kept = T.StructType([T.StructField(c, T.StringType()) for c in schema.names])
+
+    def keep_new(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        seen = set(state.get[0]) if state.exists else set()
+        for part in parts:
+            new = part[~part["snapshot_id"].isin(seen)].drop_duplicates("snapshot_id")
+            seen.update(new["snapshot_id"])
+            yield new[schema.names]
+        state.update((sorted(seen),))
+        state.setTimeoutDuration(REMEMBER_DAYS * 24 * 3600 * 1000)
+
+    new = text.groupBy("book", "_hour").applyInPandasWithState(
+        keep_new, kept, "ids array<string>", "append", GroupStateTimeout.ProcessingTimeTimeout
+    )
+    return new.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def _unique_observations(raw: DataFrame) -> DataFrame:
     """Observations with redelivered copies dropped before the validity filter."""
-    candidates = ops.observation_candidates(raw, "received_at")
-    unique = candidates.withWatermark(
-        "received_at", REDELIVERY_WINDOW
-    ).dropDuplicatesWithinWatermark(["snapshot_id"])
-    return ops.keep_observable(unique, "received_at")
+    return ops.keep_observable(first_deliveries(ops.observation_candidates(raw, "received_at")))
 
 
 def _unique_by_event_time(raw: DataFrame, lateness: str) -> DataFrame:
@@ -76,6 +105,24 @@ def _unique_by_event_time(raw: DataFrame, lateness: str) -> DataFrame:
     return ops.keep_observable(unique)
 
 
+IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+def _start_first_deliveries(df: DataFrame, *args) -> StreamingQuery:
+    """Start a query on :func:`first_deliveries` that runs no batches without data.
+
+    State that times out by the clock asks for another batch after every one, so that
+    a query on what is available now would never end.  A query keeps the settings of its start.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(IDLE_BATCHES)
+    conf.set(IDLE_BATCHES, "false")
+    try:
+        return _start(df, *args)
+    finally:
+        conf.set(IDLE_BATCHES, before)
+
+
 def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, interval: str,
            partition_by: Sequence[str] = (), mode: str = "append") -> StreamingQuery:
     writer = (
@@ -104,18 +151,16 @@ def stream_spreads(
     """Observations to the book/date/hour lake; other snapshots to rejects."""
     raw = snapshot_stream(spark, landing_dir, max_files_per_trigger)
     lake_rows = spread_lake.with_folders(_unique_observations(raw))
-    rejects = (
+    rejects = first_deliveries(
         order_books.decode_snapshots(raw)
         .select("snapshot_id", "book", "received_at", ops.unobservable_reason().alias("reject_reason"))
         .where(F.col("reject_reason").isNotNull())
-        .withWatermark("received_at", REDELIVERY_WINDOW)
-        .dropDuplicatesWithinWatermark(["snapshot_id"])
     )
     return [
-        _start(lake_rows, lake_dir, os.path.join(checkpoint_dir, "lake"), available_now,
-               interval, spread_lake.LAKE_PARTITIONS),
-        _start(rejects, rejects_dir, os.path.join(checkpoint_dir, "rejects"), available_now,
-               interval, ("reject_reason",)),
+        _start_first_deliveries(lake_rows, lake_dir, os.path.join(checkpoint_dir, "lake"),
+                                available_now, interval, spread_lake.LAKE_PARTITIONS),
+        _start_first_deliveries(rejects, rejects_dir, os.path.join(checkpoint_dir, "rejects"),
+                                available_now, interval, ("reject_reason",)),
     ]
 
 
@@ -132,7 +177,7 @@ def stream_spread_alerts(
     """One alert row per arriving observation and threshold it exceeds."""
     raw = snapshot_stream(spark, landing_dir, max_files_per_trigger)
     alerts = ops.spread_alerts(_unique_observations(raw), thresholds)
-    return _start(alerts, alerts_dir, checkpoint_dir, available_now, interval)
+    return _start_first_deliveries(alerts, alerts_dir, checkpoint_dir, available_now, interval)
 
 
 def stream_ten_minute_batches(
