@@ -221,3 +221,23 @@ def test_late_transactions_reach_their_day(spark, scratch_dir):
     daily_load.load_day(spark, data, star_dir, "2024-05-03")
     assert ask()[(day, day)] == (3, 3, 2)  # U2 and U3 deposited on that day, but were delivered later
     assert spark.read.parquet(folder).where(F.col("event_date") == day).count() == 2
+
+
+def test_minute_folders_are_found_in_one_job(spark, scratch_dir):
+    """Also those of hours with many minutes; and a second write replaces its minutes only."""
+    start = dt.datetime(2024, 5, 1, 10, 0)
+    times = [start + dt.timedelta(days=d, minutes=m) for d in range(17) for m in range(33 if d < 2 else 1)]
+    rows = [(book, at, 1, 1.0, 2.0, 50.0) for book in ("usd_mxn", "btc_mxn") for at in times]
+    columns = "book string, orderbook_timestamp timestamp, sequence long, bid double, ask double, spread double"
+    path = os.path.join(scratch_dir, "lake")
+    spread_lake.write_spread_lake_by_minute(spark.createDataFrame(rows, columns), path)
+    changed = ("usd_mxn", start, 2, 1.0, 2.0, 50.0)
+    spread_lake.write_spread_lake_by_minute(spark.createDataFrame([changed], columns), path)
+    context = spark.sparkContext
+    context.setJobGroup("find minutes", "")
+    lake = spread_lake.read_lake(spark, path, minute=True)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup("find minutes")) == 1
+    found = sorted(tuple(r) for r in lake.select("book", "orderbook_timestamp", "sequence").collect())
+    assert found == sorted([r[:3] for r in rows if r[:2] != changed[:2]] + [changed[:3]])
