@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.layout import shuffle_partitions
+
 
 def number_rows(
     df: DataFrame,
@@ -25,6 +27,7 @@ def number_rows(
     group: Sequence[str] = (),
     name: str = "row_number",
     start: Column | None = None,
+    ranges_by: int | None = None,
 ) -> DataFrame:
     """Add ``name``: 1, 2, ... within ``group`` in ``order`` order.
 
@@ -32,6 +35,10 @@ def number_rows(
     column).  ``buckets`` must be non-null and non-decreasing along ``order``.
     ``start`` is an optional column added to every number, such as the largest
     key already given out.
+
+    With ``ranges_by``, the index of a bucket, each task gets a range of that bucket's
+    values, and the rows need no other shuffle before a write in this order.  The counts
+    then go to every task, which suits buckets of time.
     """
     group = list(group)
     bucket_names = [f"_bucket{i}" for i in range(len(buckets))]
@@ -47,7 +54,13 @@ def number_rows(
         *keys, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
     inside = Window.partitionBy(*keys).orderBy(*order)
-    numbered = tagged.join(offsets, keys, "inner").withColumn(
+    if ranges_by is None:
+        placed = tagged.join(offsets, keys, "inner")
+    else:
+        placed = tagged.join(F.broadcast(offsets), keys, "inner").repartitionByRange(
+            shuffle_partitions(df), bucket_names[ranges_by]
+        )
+    numbered = placed.withColumn(
         name, F.col("_offset") + F.row_number().over(inside)
     )
     if start is not None:

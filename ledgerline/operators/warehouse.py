@@ -321,22 +321,27 @@ def checked_rows(
     batch: Column,
     loaded_ids: DataFrame | None = None,
 ) -> DataFrame:
-    """Deduplicate per batch, look up users and list failed rules.
+    """Look up users, deduplicate per batch, list failed rules and find the loading batch.
 
-    ``users`` holds ``user_id, user_sk, first_batch``.  Only the rows that
-    deduplication keeps are looked up.
+    ``users`` holds ``user_id, user_sk, first_batch``.  ``load_batch`` is the first
+    batch whose version of the id passes.  Rows meet by id once, for the versions
+    of a batch as well as for those of all batches.
     """
     with_batch = rows.withColumn("batch", batch)
     if loaded_ids is not None:
         with_batch = with_batch.join(loaded_ids, "id", "left_anti")
-    best = join_unique_right(
-        dedupe(with_batch, per_batch=F.col("batch")),
+    known = join_unique_right(
+        with_batch,
         users.select(
             "user_id", "user_sk", F.col("first_batch").alias("user_first_batch")
         ),
         "user_id",
     )
-    return best.withColumn("failed", failed_rules(fact))
+    best = dedupe(known.repartition("id"), per_batch=F.col("batch"))
+    load_batch = F.min(F.when(F.size("failed") == 0, F.col("batch"))).over(
+        Window.partitionBy("fact", "id")
+    )
+    return best.withColumn("failed", failed_rules(fact)).withColumn("load_batch", load_batch)
 
 
 def split_loaded(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -346,12 +351,8 @@ def split_loaded(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     is a reject of its batch unless the id loaded in an earlier batch.
     """
     passing = F.size("failed") == 0
-    load_batch = F.min(F.when(passing, F.col("batch"))).over(
-        Window.partitionBy("fact", "id")
-    )
-    marked = checked.withColumn("load_batch", load_batch)
-    loaded = marked.where(passing & (F.col("batch") == F.col("load_batch")))
-    rejected = marked.where(
+    loaded = checked.where(passing & (F.col("batch") == F.col("load_batch")))
+    rejected = checked.where(
         ~passing
         & (F.col("load_batch").isNull() | (F.col("load_batch") > F.col("batch")))
     )
@@ -367,13 +368,17 @@ def conform(loaded: DataFrame, fact: Fact) -> DataFrame:
 
 
 def number_fact(loaded: DataFrame, fact: Fact, start: int = 0) -> DataFrame:
-    """Row keys by (batch, event_timestamp, id), after ``start``."""
+    """Row keys by (batch, event_timestamp, id), after ``start``.
+
+    Tasks get consecutive spans of time, so that the rows can be written by day as they are.
+    """
     return number_rows(
         loaded,
         order=[F.col("batch"), F.col("event_timestamp"), F.col("id")],
         buckets=[F.col("batch"), minute_of(F.col("event_timestamp"))],
         name=fact.key,
         start=F.lit(start),
+        ranges_by=1,
     ).withColumn(fact.key, F.col(fact.key).cast("bigint"))
 
 

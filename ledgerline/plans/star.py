@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import schemas
-from ledgerline.functions.layout import clustered_for_write
 from ledgerline.operators import warehouse as W
 from ledgerline.session import use_utc, work_dir
 from ledgerline.sources.replacing import exists, finish_replacements, read_partitions
@@ -190,9 +190,13 @@ def load_extracts(
     daily: bool = False,
     on_invalid: str = "reject",
     load_time: dt.datetime | None = None,
+    tables: Collection[str] = STAR_TABLES,
 ) -> DataFrame:
     """Load extracts into the star at ``star_dir``; return what was added.
 
+    Only the star tables in ``tables`` are loaded.  The dimensions of a fact must be among
+    them or in the star already.
+
     ``on_invalid='reject'`` writes failing fact rows to ``rejects`` with their
     failed rules; ``'raise'`` stops before writing any fact.  Returns one row
     per (table, batch) with ``rows_added`` and ``rows_rejected``.
@@ -206,8 +210,11 @@ def load_extracts(
     create_at = load_times(star, extracts, daily, load_time).alias("create_at")
     reports: list[DataFrame] = []
 
+    facts = [name for name in FACT_ORDER if W.FACTS[name].table in tables]
     for name in DIMENSION_ORDER:
         dim = W.DIMENSIONS[name]
+        if dim.table not in tables:
+            continue
         existing = star.dimension_table(name)
         start = max_key(existing, dim.key)
         members = W.new_members(
@@ -228,14 +235,14 @@ def load_extracts(
             )
         )
 
-    users = star.dimension_table("users", with_batch=True).select(
-        "user_id", "user_sk", F.col("loaded_batch").alias("first_batch")
-    )
     dims = star.dims()
     staging = work_dir(spark, "load-staging")
     staged: dict[str, tuple[DataFrame, DataFrame]] = {}
-    for fact_name in FACT_ORDER:
+    for fact_name in facts:
         fact = W.FACTS[fact_name]
+        users = star.dimension_table("users", with_batch=True).select(
+            "user_id", "user_sk", F.col("loaded_batch").alias("first_batch")
+        )
         existing = star.fact_table(fact_name)
         loaded_ids = existing.select("id") if existing is not None else None
         checked = W.checked_rows(
@@ -258,17 +265,14 @@ def load_extracts(
         if any(bad.values()):
             raise InvalidRows(f"fact rows failed their checks: {bad}")
 
-    for fact_name in FACT_ORDER:
+    for fact_name in facts:
         fact = W.FACTS[fact_name]
         loaded, rejected = staged[fact_name]
         existing = star.fact_table(fact_name)
         numbered = W.number_fact(W.conform(loaded, fact), fact, max_key(existing, fact.key))
         rows = W.attach_lookups(numbered, fact, dims)
-        (
-            clustered_for_write(W.fact_table(rows, fact, create_at), ["event_date"], ["event_timestamp"])
-            .write.mode("append")
-            .partitionBy("event_date")
-            .parquet(star._path(fact.table))
+        W.fact_table(rows, fact, create_at).write.mode("append").partitionBy("event_date").parquet(
+            star._path(fact.table)
         )
         W.reject_rows(rejected).write.mode("append").partitionBy("fact").parquet(
             star._path("rejects")
@@ -334,7 +338,17 @@ def changes_since(star: Star, since: dt.datetime | None = None) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-_LOADED: dict[tuple, str] = {}
+#: Folder and tables of the stars that this application has loaded.
+_LOADED: dict[tuple, tuple[str, set[str]]] = {}
+
+
+def with_dimensions(tables: Collection[str]) -> set[str]:
+    """``tables`` and the dimensions that their facts look up."""
+    found = set(tables)
+    for fact in W.FACTS.values():
+        if fact.table in tables:
+            found |= {W.DIMENSIONS[d].table for d in ("users", *[d for _, d in fact.lookups])}
+    return found
 
 
 def _state(spark: SparkSession, path: str) -> tuple[int, int]:
@@ -344,13 +358,16 @@ def _state(spark: SparkSession, path: str) -> tuple[int, int]:
     return fs.getContentSummary(p).getLength(), fs.getFileStatus(p).getModificationTime()
 
 
-def star_for(spark: SparkSession, source_dir: str, daily: bool = False) -> Star:
+def star_for(
+    spark: SparkSession, source_dir: str, daily: bool = False, tables: Collection[str] = STAR_TABLES
+) -> Star:
     """The star at ``source_dir``, or one loaded in one pass from the extracts there.
 
     A folder that loads have written a star to is used as it is.  Otherwise
-    queries share one load per Spark application until an extract changes; the
-    tables live in a fresh folder under the session's checkpoint root.  With
-    ``daily``, that load processes the deliveries day by day.
+    queries share one star per Spark application until an extract changes; its
+    tables live in a fresh folder under the session's checkpoint root, and each is
+    loaded when a query first names it in ``tables``.  With ``daily``, one load
+    processes the deliveries of all tables day by day.
     """
     use_utc(spark)
     given = Star(spark, source_dir)
@@ -358,10 +375,9 @@ def star_for(spark: SparkSession, source_dir: str, daily: bool = False) -> Star:
         return given
     extracts = tuple(_state(spark, table_path(source_dir, name)) for name in EXTRACTS)
     key = (spark.sparkContext.applicationId, source_dir, extracts, daily)
-    path = _LOADED.get(key)
-    if path is None:
-        path = work_dir(spark, "star")
-        report = load_extracts(spark, read_extracts(spark, source_dir), path, daily=daily)
-        report.count()
-        _LOADED[key] = path
+    path, loaded = _LOADED.get(key) or (work_dir(spark, "star"), set())
+    missing = with_dimensions(STAR_TABLES if daily else tables) - loaded
+    if missing:
+        load_extracts(spark, read_extracts(spark, source_dir), path, daily=daily, tables=missing)
+        _LOADED[key] = path, loaded | missing
     return Star(spark, path)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
+from ledgerline.operators import warehouse as W
 from ledgerline.plans import daily_load, warehouse_jobs
 from ledgerline.plans.star import STAR_TABLES, InvalidRows, Star, load_extracts
 
@@ -142,3 +143,16 @@ def test_questions_follow_an_existing_star(spark, scratch_dir):
     assert (later["deposited"], later["active"]) == (Decimal(10), 2)
     answers = {r.question: r for r in warehouse_jobs.answer_questions(spark, star_dir).collect()}
     assert answers["active_users"].number == 0 and answers["total_deposited"].amount is None
+
+
+def test_stored_versions_split_without_a_shuffle(spark, scratch_dir):
+    """Every later step of a load reads them, so that a shuffle here would come several times."""
+    users = spark.createDataFrame([(U1, 1, D1), (U2, 2, D2)], "user_id string, user_sk long, first_batch date")
+    rows = W.fact_extract(extracts(spark), "deposits")
+    path = os.path.join(scratch_dir, "checked")
+    W.checked_rows(rows, W.FACTS["deposits"], users, F.col("extract_date")).write.parquet(path)
+    loaded, rejected = W.split_loaded(spark.read.parquet(path))
+    for part in (loaded, rejected):
+        assert "Exchange" not in part._jdf.queryExecution().executedPlan().toString()
+    assert {(r.id, r.batch) for r in loaded.collect()} == {(1, D1), (2, D2), (3, D2)}
+    assert {(r.id, r.batch) for r in rejected.collect()} == {(2, D1), (4, D3), (5, D3)}
