@@ -24,8 +24,9 @@ START = "2024-04-15"
 END = "2024-05-15"
 
 
-def _star(spark: SparkSession, source_dir: str) -> Star:
-    return star_for(spark, source_dir)
+def _star(spark: SparkSession, source_dir: str, *tables: str) -> Star:
+    """The star with at least ``tables``, by default with all."""
+    return star_for(spark, source_dir, tables=tables or STAR_TABLES)
 
 
 def _extracts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -34,15 +35,17 @@ def _extracts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def _money(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    star = _star(spark, source_dir)
-    return star.table("fact_deposits"), star.table("fact_withdrawals")
+    tables = ("fact_deposits", "fact_withdrawals")
+    star = _star(spark, source_dir, *tables)
+    return star.table(tables[0]), star.table(tables[1])
 
 
 # ------------------------------------------------------------- star tables
 
 
 def _dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return _star(spark, source_dir).table(W.DIMENSIONS[name].table)
+    table = W.DIMENSIONS[name].table
+    return _star(spark, source_dir, table).table(table)
 
 
 def build_dim_interfaces(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,17 +75,17 @@ def build_dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_fact_deposits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deduplicated, checked deposits with their dimension keys."""
-    return _star(spark, source_dir).table("fact_deposits")
+    return _star(spark, source_dir, "fact_deposits").table("fact_deposits")
 
 
 def load_fact_withdrawals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deduplicated, checked withdrawals with their dimension keys."""
-    return _star(spark, source_dir).table("fact_withdrawals")
+    return _star(spark, source_dir, "fact_withdrawals").table("fact_withdrawals")
 
 
 def load_fact_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deduplicated, checked account events with their dimension keys."""
-    return _star(spark, source_dir).table("fact_events")
+    return _star(spark, source_dir, "fact_events").table("fact_events")
 
 
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,7 +112,7 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deposits with their user, currency and status values."""
-    star = _star(spark, source_dir)
+    star = _star(spark, source_dir, "fact_deposits")
     return A.star_join(
         star.table("fact_deposits"),
         star.table("dim_users"),
@@ -175,7 +178,7 @@ def users_without_deposits(
     spark: SparkSession, source_dir: str, completed_only: bool = False
 ) -> DataFrame:
     """Users with no loaded deposit."""
-    star = _star(spark, source_dir)
+    star = _star(spark, source_dir, "fact_deposits")
     return A.users_without_deposits(
         star.table("dim_users"), star.table("fact_deposits"), completed_only
     )
@@ -185,11 +188,11 @@ def frequent_depositors(
     spark: SparkSession, source_dir: str, day: str = DAY, min_deposits: int = 5
 ) -> DataFrame:
     """Users with at least ``min_deposits`` complete positive deposits up to ``day``."""
-    return A.frequent_depositors(_star(spark, source_dir).table("fact_deposits"), day, min_deposits)
+    return A.frequent_depositors(_star(spark, source_dir, "fact_deposits").table("fact_deposits"), day, min_deposits)
 
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).table("fact_events")
+    return _star(spark, source_dir, "fact_events").table("fact_events")
 
 
 def last_login(spark: SparkSession, source_dir: str, user_id: str = USER) -> DataFrame:
@@ -236,19 +239,19 @@ def filter_transactions(
 
 def currencies_deposited(spark: SparkSession, source_dir: str, day: str = DAY) -> DataFrame:
     """Distinct currencies of the day's complete deposits."""
-    return A.currencies_deposited(_star(spark, source_dir).table("fact_deposits"), day)
+    return A.currencies_deposited(_star(spark, source_dir, "fact_deposits").table("fact_deposits"), day)
 
 
 def currencies_withdrawn(spark: SparkSession, source_dir: str, day: str = DAY) -> DataFrame:
     """Distinct currencies of the day's complete withdrawals."""
-    return A.currencies_withdrawn(_star(spark, source_dir).table("fact_withdrawals"), day)
+    return A.currencies_withdrawn(_star(spark, source_dir, "fact_withdrawals").table("fact_withdrawals"), day)
 
 
 def total_deposited(
     spark: SparkSession, source_dir: str, currency: str = "mxn", day: str = DAY
 ) -> DataFrame:
     """Sum of the day's complete deposits in one currency."""
-    star = _star(spark, source_dir)
+    star = _star(spark, source_dir, "fact_deposits")
     return A.total_deposited(
         star.table("fact_deposits"), star.table("dim_currencies"), currency, day
     )
@@ -276,7 +279,7 @@ def daily_currency_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_withdrawals_by_interface(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day, interface and currency: withdrawal counts and complete sums."""
-    return A.daily_withdrawals_by_interface(_star(spark, source_dir).table("fact_withdrawals"))
+    return A.daily_withdrawals_by_interface(_star(spark, source_dir, "fact_withdrawals").table("fact_withdrawals"))
 
 
 def answer_questions(spark: SparkSession, star_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.operators import warehouse as W
 from ledgerline.plans import daily_load, warehouse_jobs
-from ledgerline.plans.star import STAR_TABLES, InvalidRows, Star, load_extracts
+from ledgerline.plans.star import STAR_TABLES, InvalidRows, Star, load_extracts, star_for
 
 D1, D2, D3 = dt.date(2024, 5, 1), dt.date(2024, 5, 2), dt.date(2024, 5, 3)
 U1, U2, U3 = "a" * 32, "b" * 32, "c" * 32
@@ -156,3 +156,18 @@ def test_stored_versions_split_without_a_shuffle(spark, scratch_dir):
         assert "Exchange" not in part._jdf.queryExecution().executedPlan().toString()
     assert {(r.id, r.batch) for r in loaded.collect()} == {(1, D1), (2, D2), (3, D2)}
     assert {(r.id, r.batch) for r in rejected.collect()} == {(2, D1), (4, D3), (5, D3)}
+
+
+def write_extracts(spark, folder):
+    for name, rows in extracts(spark).items():
+        rows.write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def test_tables_load_when_asked_for(spark, scratch_dir):
+    write_extracts(spark, scratch_dir)
+    assert warehouse_jobs.total_deposited(spark, scratch_dir, "mxn", "2024-05-01").first()[0] == Decimal(10)
+    star = star_for(spark, scratch_dir, tables=["fact_deposits"])
+    assert star.exists("fact_deposits") and not star.exists("fact_events")
+    whole = os.path.join(scratch_dir, "whole")
+    load_extracts(spark, extracts(spark), whole)
+    assert snapshot(star_for(spark, scratch_dir)) == snapshot(Star(spark, whole))
