@@ -20,6 +20,7 @@ from ledgerline.session import work_dir
 from ledgerline.sources.replacing import exists
 from ledgerline.sources.tables import read_table
 
+MONEY_TABLES = ("fact_deposits", "fact_withdrawals")
 SINCE = dt.datetime(2024, 5, 15, tzinfo=dt.timezone.utc)
 
 
@@ -37,7 +38,7 @@ def value_transactions_in_mxn(
 
     Order books come from ``snapshot_dir``, by default from the data folder too.
     """
-    star = star_for(spark, source_dir)
+    star = star_for(spark, source_dir, tables=MONEY_TABLES)
     columns = ["fact", "id", "currency", "amount", "event_timestamp"]
     deposits, withdrawals = (
         star.fact_table(fact).withColumn("fact", F.lit(fact)).select(columns) for fact in ("deposits", "withdrawals")
@@ -51,7 +52,7 @@ def value_transactions_in_mxn(
 
 def weekly_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users of each starting week who are active in later weeks."""
-    star = star_for(spark, source_dir)
+    star = star_for(spark, source_dir, tables=MONEY_TABLES)
     return U.weekly_retention(star.table("fact_deposits"), star.table("fact_withdrawals"))
 
 
@@ -112,7 +113,8 @@ def active_users_between(
     Answers come from the daily summaries in ``summary_dir`` alone, which are first
     brought up to date.
     """
-    days = summarise_days(star_for(spark, source_dir), summary_dir or work_dir(spark, "daily-users"))
+    star = star_for(spark, source_dir, tables=MONEY_TABLES)
+    days = summarise_days(star, summary_dir or work_dir(spark, "daily-users"))
     if spans is None:
         last = F.col("event_date")
         asked = days.select(F.date_sub(last, 29).alias("first_day"), last.alias("last_day"))
