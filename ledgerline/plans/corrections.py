@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,11 @@ from ledgerline.plans.star import (
     FACT_ORDER,
     STAR_TABLES,
     Star,
+    load_extracts,
     load_times,
     max_key,
     read_extracts,
-    star_for,
+    with_dimensions,
 )
 from ledgerline.session import use_utc, work_dir
 from ledgerline.sources.replacing import replace_partitions
@@ -161,39 +163,26 @@ def reload_rejects(spark: SparkSession, star_dir: str, load_time: dt.datetime |
     return reduce(DataFrame.unionByName, reports)
 
 
-def copy_star(star: Star, path: str) -> Star:
-    """A star of its own with the same rows, to be changed without changing ``star``."""
-    spark = star.spark
-    for table in (*STAR_TABLES, "rejects", "_loads"):
-        if not star.exists(table):
-            continue
-        fact = next((f for f in FACT_ORDER if W.FACTS[f].table == table), None)
-        target = os.path.join(path, table)
-        if fact is not None:
-            rows = star.fact_table(fact, with_time=True)
-            clustered_for_write(rows, ["event_date"], ["event_timestamp"]).write.partitionBy(
-                "event_date"
-            ).parquet(target)
-        elif table == "rejects":
-            star.rejects().write.partitionBy("fact").parquet(target)
-        else:
-            spark.read.parquet(os.path.join(star.path, table)).write.parquet(target)
-    return Star(spark, path)
-
-
-def _own_star(spark: SparkSession, source_dir: str, daily: bool) -> str:
-    """The star folder given, or a new one loaded from the extracts there."""
-    star = star_for(spark, source_dir, daily)
-    if star.path == source_dir:
+def _own_star(
+    spark: SparkSession, source_dir: str, daily: bool, tables: Collection[str] = STAR_TABLES
+) -> str:
+    """The star folder given, or a new one loaded from the extracts there, to be changed."""
+    if Star(spark, source_dir).exists(STAR_TABLES[0]):
         return source_dir
-    return copy_star(star, work_dir(spark, "changed-star")).path
+    path = work_dir(spark, "changed-star")
+    load_extracts(
+        spark, read_extracts(spark, source_dir), path, daily=daily, tables=with_dimensions(tables)
+    )
+    return path
 
 
 def apply_transaction_corrections(
     spark: SparkSession, source_dir: str, star_dir: str | None = None
 ) -> DataFrame:
     """Update the star at ``star_dir``, by default one loaded for this, from the extracts."""
-    star_dir = star_dir or _own_star(spark, source_dir, daily=False)
+    star_dir = star_dir or _own_star(
+        spark, source_dir, daily=False, tables=[W.FACTS[f].table for f in MONEY_FACTS]
+    )
     return apply_corrections(spark, read_extracts(spark, source_dir), star_dir)
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.operators import warehouse as W
-from ledgerline.plans import daily_load, warehouse_jobs
+from ledgerline.plans import corrections, daily_load, warehouse_jobs
 from ledgerline.plans.star import STAR_TABLES, InvalidRows, Star, load_extracts, star_for
+from ledgerline.session import checkpoint_root
 
 D1, D2, D3 = dt.date(2024, 5, 1), dt.date(2024, 5, 2), dt.date(2024, 5, 3)
 U1, U2, U3 = "a" * 32, "b" * 32, "c" * 32
@@ -171,3 +172,14 @@ def test_tables_load_when_asked_for(spark, scratch_dir):
     whole = os.path.join(scratch_dir, "whole")
     load_extracts(spark, extracts(spark), whole)
     assert snapshot(star_for(spark, scratch_dir)) == snapshot(Star(spark, whole))
+
+
+def test_corrections_load_transactions_only(spark, scratch_dir):
+    write_extracts(spark, scratch_dir)
+    stars = os.path.join(checkpoint_root(spark).removeprefix("file:"), "ledgerline")
+    before = set(os.listdir(stars)) if os.path.exists(stars) else set()
+    report = corrections.apply_transaction_corrections(spark, scratch_dir).collect()
+    assert [(r.fact, r.id, r.old_amount, r.new_amount) for r in report] == [("deposits", 2, 5, 6)]
+    made = [name for name in set(os.listdir(stars)) - before if "star" in name]
+    assert len(made) == 1
+    assert not os.path.exists(os.path.join(stars, made[0], "fact_events"))
