@@ -70,3 +70,19 @@ def test_pieces_join_in_any_order():
     assert sessions.join_pieces(pieces, 11) == [(0, 9, 2, 3.0), (20, 30, 3, 5.0)]
     assert sessions.join_pieces(pieces, 12) == [(0, 30, 5, 5.0)]
     assert sessions.join_pieces([], 12) == []
+
+
+def test_capture_parses_each_body_once(spark, scratch_dir, capsys):
+    """The lake and the rejects each have one step that parses the JSON text."""
+    folder = {n: os.path.join(scratch_dir, n) for n in ("landing", "lake", "rejects", "cp")}
+    rows = [snapshot(1, 0), snapshot(2, 1, sequence="x"), snapshot(3, 2, bid="none")]
+    spark.createDataFrame(rows, RAW).write.parquet(folder["landing"])
+    for query in spreads.stream_spreads(
+        spark, folder["landing"], folder["lake"], folder["rejects"], folder["cp"], available_now=True
+    ):
+        query.awaitTermination()
+        capsys.readouterr()
+        query.explain()
+        assert capsys.readouterr().out.count("from_json(") == 1
+    rejects = spreads.read_sink(spark, folder["rejects"]).collect()
+    assert {(r.snapshot_id, r.reject_reason) for r in rejects} == {(2, "bad_sequence"), (3, "bad_level")}
