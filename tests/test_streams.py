@@ -86,3 +86,22 @@ def test_capture_parses_each_body_once(spark, scratch_dir, capsys):
         assert capsys.readouterr().out.count("from_json(") == 1
     rejects = spreads.read_sink(spark, folder["rejects"]).collect()
     assert {(r.snapshot_id, r.reject_reason) for r in rejects} == {(2, "bad_sequence"), (3, "bad_level")}
+
+
+def test_windows_keep_no_ids(spark, scratch_dir, capsys):
+    """Copies count once, in one delivery or two, by the state of their window alone."""
+    landing = os.path.join(scratch_dir, "landing")
+    rows = [snapshot(1, 0), snapshot(2, 1), snapshot(2, 1), snapshot(3, 1), snapshot(4, 2, sequence="x")]
+    found = {}
+    for delivery in (rows, [snapshot(2, 1), snapshot(5, 9)], [snapshot(6, 90)]):
+        spark.createDataFrame(delivery, RAW).coalesce(1).write.mode("append").parquet(landing)
+        for start in (spreads.stream_one_observation_per_second,):
+            out = os.path.join(scratch_dir, start.__name__)
+            query = start(spark, landing, out, out + "-checkpoint", available_now=True)
+            query.awaitTermination()
+            capsys.readouterr()
+            query.explain()
+            assert "Deduplicate" not in capsys.readouterr().out
+            found[start] = spreads.read_sink(spark, out).collect()
+    seconds = found[spreads.stream_one_observation_per_second]
+    assert sorted(r.snapshot_id for r in seconds) == [1, 3, 5]
