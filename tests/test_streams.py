@@ -95,7 +95,7 @@ def test_windows_keep_no_ids(spark, scratch_dir, capsys):
     found = {}
     for delivery in (rows, [snapshot(2, 1), snapshot(5, 9)], [snapshot(6, 90)]):
         spark.createDataFrame(delivery, RAW).coalesce(1).write.mode("append").parquet(landing)
-        for start in (spreads.stream_one_observation_per_second,):
+        for start in (spreads.stream_ten_minute_batches, spreads.stream_one_observation_per_second):
             out = os.path.join(scratch_dir, start.__name__)
             query = start(spark, landing, out, out + "-checkpoint", available_now=True)
             query.awaitTermination()
@@ -103,5 +103,8 @@ def test_windows_keep_no_ids(spark, scratch_dir, capsys):
             query.explain()
             assert "Deduplicate" not in capsys.readouterr().out
             found[start] = spreads.read_sink(spark, out).collect()
+    [window] = found[spreads.stream_ten_minute_batches]
+    assert window.observations == 4
+    assert [i.sequence - 2**60 for i in window["items"]] == [1, 2, 3, 5]
     seconds = found[spreads.stream_one_observation_per_second]
     assert sorted(r.snapshot_id for r in seconds) == [1, 3, 5]
