@@ -108,3 +108,15 @@ def test_windows_keep_no_ids(spark, scratch_dir, capsys):
     assert [i.sequence - 2**60 for i in window["items"]] == [1, 2, 3, 5]
     seconds = found[spreads.stream_one_observation_per_second]
     assert sorted(r.snapshot_id for r in seconds) == [1, 3, 5]
+
+
+def test_alerts_remember_only_what_raises_them(spark, scratch_dir):
+    """Of two hours, the one without an alert leaves no state."""
+    landing, alerts = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "alerts")
+    rows = [snapshot(1, 0, bid="100"), snapshot(2, 65), snapshot(2, 65), snapshot(3, 66, bid="99.3")]
+    spark.createDataFrame(rows, RAW).write.parquet(landing)
+    query = spreads.stream_spread_alerts(spark, landing, alerts, alerts + "-checkpoint", available_now=True)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    found = sorted((r.snapshot_id, r.threshold) for r in spreads.read_sink(spark, alerts).collect())
+    assert found == [(2, 0.1), (2, 0.5), (2, 1.0), (3, 0.1), (3, 0.5)]
