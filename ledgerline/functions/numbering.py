@@ -38,13 +38,13 @@ def number_rows(
 
     With ``ranges_by``, the index of a bucket, each task gets a range of that bucket's
     values, and the rows need no other shuffle before a write in this order.  The counts
-    then go to every task, which suits buckets of time.
+    then go to every task, which suits buckets of time.  Buckets and offsets are added
+    after that shuffle, so that it moves nothing but the rows.
     """
     group = list(group)
     bucket_names = [f"_bucket{i}" for i in range(len(buckets))]
-    tagged = df.select(
-        "*", *[b.alias(n) for b, n in zip(buckets, bucket_names, strict=True)]
-    )
+    tags = [b.alias(n) for b, n in zip(buckets, bucket_names, strict=True)]
+    tagged = df.select("*", *tags)
     keys = group + bucket_names
     counts = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*group).orderBy(*bucket_names).rowsBetween(
@@ -57,9 +57,8 @@ def number_rows(
     if ranges_by is None:
         placed = tagged.join(offsets, keys, "inner")
     else:
-        placed = tagged.join(F.broadcast(offsets), keys, "inner").repartitionByRange(
-            shuffle_partitions(df), bucket_names[ranges_by]
-        )
+        ranged = df.repartitionByRange(shuffle_partitions(df), buckets[ranges_by])
+        placed = ranged.select("*", *tags).join(F.broadcast(offsets), keys, "inner")
     numbered = placed.withColumn(
         name, F.col("_offset") + F.row_number().over(inside)
     )

@@ -269,10 +269,13 @@ def load_extracts(
         fact = W.FACTS[fact_name]
         loaded, rejected = staged[fact_name]
         existing = star.fact_table(fact_name)
-        numbered = W.number_fact(W.conform(loaded, fact), fact, max_key(existing, fact.key))
-        rows = W.attach_lookups(numbered, fact, dims)
-        W.fact_table(rows, fact, create_at).write.mode("append").partitionBy("event_date").parquet(
-            star._path(fact.table)
+        numbered = W.number_fact(loaded, fact, max_key(existing, fact.key))
+        rows = W.attach_lookups(W.conform(numbered, fact), fact, dims)
+        (
+            W.fact_table(rows, fact, create_at)
+            .write.mode("append")
+            .partitionBy("event_date")
+            .parquet(star._path(fact.table))
         )
         W.reject_rows(rejected).write.mode("append").partitionBy("fact").parquet(
             star._path("rejects")

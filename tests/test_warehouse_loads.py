@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
+from ledgerline.functions.numbering import minute_of, number_rows
 from ledgerline.operators import warehouse as W
 from ledgerline.plans import corrections, daily_load, warehouse_jobs
 from ledgerline.plans.star import STAR_TABLES, InvalidRows, Star, load_extracts, star_for
@@ -183,3 +184,15 @@ def test_corrections_load_transactions_only(spark, scratch_dir):
     made = [name for name in set(os.listdir(stars)) - before if "star" in name]
     assert len(made) == 1
     assert not os.path.exists(os.path.join(stars, made[0], "fact_events"))
+
+
+def test_numbering_shuffles_only_the_rows(spark, capsys):
+    """Rows move once, by time, before they get their buckets and offsets."""
+    rows = spark.createDataFrame([(n, TS + dt.timedelta(seconds=40 * n)) for n in range(9)], "id long, at timestamp")
+    numbered = number_rows(rows, [F.col("at")], [F.lit(0), minute_of(F.col("at"))], ranges_by=1)
+    capsys.readouterr()
+    numbered.explain()
+    after, shuffle, before = capsys.readouterr().out.partition("Exchange rangepartitioning")
+    assert shuffle and "Join" in after and "Join" not in before
+    assert "Exchange" not in after
+    assert sorted((r.id, r.row_number) for r in numbered.collect()) == [(n, n + 1) for n in range(9)]
