@@ -49,6 +49,8 @@ DIM_SCHEMAS = {
 BATCH_FIELD = T.StructField("loaded_batch", T.DateType())
 LOAD_TIME = T.StructField("create_at", T.TimestampType())
 LOADS = "_loads"
+#: For fact rows; their user ids hardly shrink with the default.
+COMPRESSION = "zstd"
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -250,7 +252,7 @@ def load_extracts(
         )
         # A written table cuts the lineage: checks run once, and a lost
         # executor re-reads files instead of recomputing the joins.
-        checked.write.parquet(os.path.join(staging, fact_name))
+        checked.write.option("compression", COMPRESSION).parquet(os.path.join(staging, fact_name))
         checked = spark.read.schema(checked.schema).parquet(os.path.join(staging, fact_name))
         loaded, rejected = W.split_loaded(checked)
         if star.exists("rejects"):
@@ -274,6 +276,7 @@ def load_extracts(
         (
             W.fact_table(rows, fact, create_at)
             .write.mode("append")
+            .option("compression", COMPRESSION)
             .partitionBy("event_date")
             .parquet(star._path(fact.table))
         )

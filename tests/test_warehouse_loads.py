@@ -196,3 +196,12 @@ def test_numbering_shuffles_only_the_rows(spark, capsys):
     assert shuffle and "Join" in after and "Join" not in before
     assert "Exchange" not in after
     assert sorted((r.id, r.row_number) for r in numbered.collect()) == [(n, n + 1) for n in range(9)]
+
+
+def test_fact_files_are_small(spark, scratch_dir):
+    """A fact's random user ids need a codec that shortens them."""
+    path = os.path.join(scratch_dir, "star")
+    load_extracts(spark, extracts(spark), path)
+    for table in ("fact_deposits", "fact_withdrawals", "fact_events"):
+        files = spark.read.parquet(os.path.join(path, table)).inputFiles()
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
